@@ -67,16 +67,30 @@ def svm_scores(spark: SparkSession, tables_dir: str, model_id: str = "svm_v2") -
     )
 
 
+def logistic_scoring(model: LinearModel):
+    """A function from passenger rows to (PassengerId, margin, probability pair, prediction).
+
+    Rows without Pclass, SibSp or Parch are not scored; other missing inputs
+    are imputed by the feature rules. Works on batch and streaming frames.
+    """
+
+    def score(passengers: DataFrame) -> DataFrame:
+        rows = pipeline.eligible_rows(passengers, SCORING_REQUIRED)
+        probability = model.score(TERM_COLUMNS)
+        return feature_table(rows, SPEC).select(
+            "PassengerId",
+            model.margin(TERM_COLUMNS).alias("margin"),
+            F.array(F.lit(1.0) - probability, probability).alias("probability"),
+            model.prediction(TERM_COLUMNS).alias("prediction"),
+        )
+
+    return score
+
+
 def logistic_scores(spark: SparkSession, tables_dir: str, model_id: str = "logit_v1") -> DataFrame:
     """Margin, probability pair [1-p, p] and class (p > 0.4) of a supplied logistic model."""
     model = supplied_model(spark, tables_dir, model_id)
-    probability = model.score(TERM_COLUMNS)
-    return _scorable(spark, tables_dir).select(
-        "PassengerId",
-        model.margin(TERM_COLUMNS).alias("margin"),
-        F.array(F.lit(1.0) - probability, probability).alias("probability"),
-        model.prediction(TERM_COLUMNS).alias("prediction"),
-    )
+    return logistic_scoring(model)(_manifest(spark, tables_dir))
 
 
 def model_coefficient_table(spark: SparkSession, tables_dir: str) -> DataFrame:
