@@ -1,16 +1,18 @@
 """ROC AUC from a continuous score, per group, without a global sort.
 
-Both operators first reduce the rows to counts of positives and negatives
-per distinct (group, score); Spark does that with map-side partial
-aggregation, so repeated scores and a group that holds most rows cost no more
-than any other.
+Both operators reduce the rows to counts of positives and negatives per
+distinct (group, bucket, score) or (group, bin); Spark does that with
+map-side partial aggregation, so repeated scores and a group that holds most
+rows cost no more than any other.
 
 ``exact_roc_auc`` then needs, for every distinct score, the number of
 negatives with a lower score in its group: a prefix sum in score order. A
-single window over a whole group would put that group into one task, so the
-distinct scores are cut into contiguous, monotone buckets of bounded size:
-a window runs inside each bucket, and a small table of bucket totals supplies
-the offsets from earlier buckets.
+single window over a whole group would put that group into one task, so each
+group's score range is cut into contiguous, monotone buckets sized by the
+group's row count: a window runs inside each bucket, and a small table of
+bucket totals supplies the offsets from earlier buckets. Every branch reads
+the narrow (group, score, label) columns and pre-aggregates before its
+shuffle, so only two shuffles carry per-score data.
 
 ``binned_roc_auc`` cuts each group's score range into at most ``bins``
 equal-width bins and integrates the ROC curve through the bin edges; rows in
@@ -25,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.broadcast import bounded_broadcast
+
 _INF = float("inf")
 
 
@@ -45,16 +49,8 @@ def _bucket(score: Column, lo: Column, hi: Column, n: Column) -> Column:
     )
 
 
-def _score_counts(df: DataFrame, group_by: Sequence[str], score: str, label: str) -> DataFrame:
-    y = F.col(label)
-    return (
-        df.where(F.col(score).isNotNull() & y.isNotNull())
-        .groupBy(*group_by, score)
-        .agg(
-            F.count_if(y == 1.0).cast("double").alias("_pos"),
-            F.count_if(y == 0.0).cast("double").alias("_neg"),
-        )
-    )
+def _labelled(df: DataFrame, score: str, label: str) -> DataFrame:
+    return df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
 
 
 def _finish(contrib: DataFrame, group_by: Sequence[str], output: str) -> DataFrame:
@@ -65,38 +61,61 @@ def _finish(contrib: DataFrame, group_by: Sequence[str], output: str) -> DataFra
     return totals.select(*group_by, auc.alias(output))
 
 
+def _with_bucket(rows: DataFrame, group_by: Sequence[str], score: str, buckets) -> DataFrame:
+    """Attach a monotone bucket number computed from each group's finite score range.
+
+    ``buckets`` is a fixed count, or a function of the group's row count.
+    The range table has one row per group and is broadcast when it is small,
+    so the rows are never shuffled by group (a group may hold most rows).
+    """
+    s = F.col(score)
+    finite = _finite(s)
+    n_rows = F.count(F.lit(1))
+    n_buckets = buckets(n_rows) if callable(buckets) else F.lit(int(buckets))
+    ranges = rows.groupBy(*group_by).agg(
+        F.min(F.when(finite, s)).alias("_lo"),
+        F.max(F.when(finite, s)).alias("_hi"),
+        n_buckets.cast("long").alias("_nb"),
+    )
+    return rows.join(bounded_broadcast(ranges), list(group_by)).withColumn(
+        "_b", _bucket(s, F.col("_lo"), F.col("_hi"), F.col("_nb"))
+    )
+
+
 def exact_roc_auc(
     df: DataFrame,
     group_by: Sequence[str],
     score: str,
     label: str,
     output: str = "roc_auc",
-    scores_per_bucket: int = 100_000,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Exact AUC per group: P(score of a positive > score of a negative), ties half.
 
     Rows with a null score or label are ignored; label 1.0 is positive and
     0.0 negative. The result is null for a group with only one class.
+    ``rows_per_bucket`` sets how many rows of a group share one bucket
+    (one window partition) when scores spread evenly over their range.
     """
     g = list(group_by)
-    s = F.col(score)
-    counts = _score_counts(df, g, score, label)
-    finite = _finite(s)
-    stats = counts.groupBy(*g).agg(
-        F.min(F.when(finite, s)).alias("_lo"),
-        F.max(F.when(finite, s)).alias("_hi"),
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(scores_per_bucket))).cast("long").alias("_nb"),
-    )
-    bucketed = counts.join(stats, g).withColumn(
-        "_b", _bucket(s, F.col("_lo"), F.col("_hi"), F.col("_nb"))
+    y = F.col(label)
+    rows = _labelled(df, score, label)
+
+    def per_rows(n_rows):
+        return F.greatest(F.lit(1), F.ceil(n_rows / F.lit(rows_per_bucket)))
+
+    bucketed = _with_bucket(rows, g, score, per_rows)
+    per_score = bucketed.groupBy(*g, "_b", score).agg(
+        F.count_if(y == 1.0).cast("double").alias("_pos"),
+        F.count_if(y == 0.0).cast("double").alias("_neg"),
     )
     within = Window.partitionBy(*g, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_below", F.coalesce(F.sum("_neg").over(within), F.lit(0.0)))
-    bucket_neg = local.groupBy(*g, "_b").agg(F.sum("_neg").alias("_bneg"))
+    local = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(within), F.lit(0.0)))
+    bucket_neg = bucketed.groupBy(*g, "_b").agg(F.count_if(y == 0.0).cast("double").alias("_bneg"))
     earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_neg.withColumn(
-        "_offset", F.coalesce(F.sum("_bneg").over(earlier), F.lit(0.0))
-    ).drop("_bneg")
+    offsets = bucket_neg.select(
+        *g, "_b", F.coalesce(F.sum("_bneg").over(earlier), F.lit(0.0)).alias("_offset")
+    )
     contrib = local.join(offsets, [*g, "_b"]).withColumn(
         "_c", F.col("_pos") * (F.col("_offset") + F.col("_below") + F.lit(0.5) * F.col("_neg"))
     )
@@ -116,16 +135,9 @@ def binned_roc_auc(
     Null exactly when the group has only one class, as for the exact AUC.
     """
     g = list(group_by)
-    s = F.col(score)
     y = F.col(label)
-    rows = df.where(s.isNotNull() & y.isNotNull())
-    finite = _finite(s)
-    stats = rows.groupBy(*g).agg(
-        F.min(F.when(finite, s)).alias("_lo"), F.max(F.when(finite, s)).alias("_hi")
-    )
     binned = (
-        rows.join(stats, g)
-        .withColumn("_b", _bucket(s, F.col("_lo"), F.col("_hi"), F.lit(bins)))
+        _with_bucket(_labelled(df, score, label), g, score, bins)
         .groupBy(*g, "_b")
         .agg(
             F.count_if(y == 1.0).cast("double").alias("_pos"),

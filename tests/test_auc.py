@@ -39,7 +39,7 @@ def _rows(seed, n, groups=("a", "b", "c")):
 @pytest.mark.parametrize("per_bucket", [1, 7, 100_000])
 def test_exact_auc_matches_all_pairs(spark, per_bucket):
     rows = _rows(1, 1500) + [("a", None, 1.0), ("b", 0.3, None), ("solo", 0.5, 1.0), ("solo", 0.7, 1.0)]
-    got = {r.g: r.roc_auc for r in exact_roc_auc(_frame(spark, rows), ["g"], "score", "label", scores_per_bucket=per_bucket).collect()}
+    got = {r.g: r.roc_auc for r in exact_roc_auc(_frame(spark, rows), ["g"], "score", "label", rows_per_bucket=per_bucket).collect()}
     for g in ("a", "b", "c"):
         want = pairwise_auc([(s, y) for gg, s, y in rows if gg == g and s is not None and y is not None])
         assert got[g] == pytest.approx(want, rel=1e-12)
@@ -50,13 +50,13 @@ def test_exact_auc_is_rank_invariant(spark):
     rows = _rows(2, 600)
     base = {r.g: r.roc_auc for r in exact_roc_auc(_frame(spark, rows), ["g"], "score", "label").collect()}
     squashed = [(g, float(np.tanh(s)) * 3 + 1, y) for g, s, y in rows]
-    again = {r.g: r.roc_auc for r in exact_roc_auc(_frame(spark, squashed), ["g"], "score", "label", scores_per_bucket=5).collect()}
+    again = {r.g: r.roc_auc for r in exact_roc_auc(_frame(spark, squashed), ["g"], "score", "label", rows_per_bucket=5).collect()}
     assert again == pytest.approx(base, rel=1e-12)
 
 
 def test_exact_auc_with_infinite_and_nan_scores(spark):
     rows = [("a", float("-inf"), 0.0), ("a", float("inf"), 1.0), ("a", float("nan"), 1.0), ("a", 0.0, 0.0), ("a", 0.0, 1.0)]
-    (row,) = exact_roc_auc(_frame(spark, rows), ["g"], "score", "label", scores_per_bucket=1).collect()
+    (row,) = exact_roc_auc(_frame(spark, rows), ["g"], "score", "label", rows_per_bucket=1).collect()
     # NaN sorts above every number, as in Spark ordering.
     assert row.roc_auc == pytest.approx((2 + 2 + 1.5) / 6)
 
@@ -65,7 +65,7 @@ def test_exact_auc_with_infinite_and_nan_scores(spark):
 @given(st.lists(st.tuples(st.integers(-3, 3), st.sampled_from([0.0, 1.0])), min_size=1, max_size=40))
 def test_exact_auc_property(spark, pairs):
     rows = [("g", float(s), y) for s, y in pairs]
-    result = exact_roc_auc(_frame(spark, rows), ["g"], "score", "label", scores_per_bucket=2).collect()
+    result = exact_roc_auc(_frame(spark, rows), ["g"], "score", "label", rows_per_bucket=2).collect()
     want = pairwise_auc([(s, y) for _, s, y in rows])
     assert (result[0].roc_auc is None) if want is None else result[0].roc_auc == pytest.approx(want)
 
