@@ -24,9 +24,20 @@ from keelson.operators.metrics import (
     hard_roc_auc,
     prediction_counts,
 )
+from keelson.operators.quality import column_profile, duplicate_keys
 from keelson.plans.tables import read_table
 
 LOG_TABLE = "model_outputs"
+LOG_COLUMNS = (
+    "output_id",
+    "model_id",
+    "PassengerId",
+    "label",
+    "prediction",
+    "raw_score",
+    "scored_at",
+    "received_at",
+)
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +99,16 @@ def evaluation_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation_by_group(_log(spark, tables_dir), ["model_id"])
 
 
+def scoring_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls and distinct values of each scoring-log column, to validate a delivery."""
+    return column_profile(_log(spark, tables_dir), LOG_COLUMNS)
+
+
+def duplicate_output_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring events held by several rows: copies and re-sent versions per output_id."""
+    return duplicate_keys(_log(spark, tables_dir), "output_id")
+
+
 CORRECT_PREDICTIONS_SQL = """
 SELECT * FROM model_outputs WHERE prediction = label
 """
@@ -187,3 +208,23 @@ SELECT model_id, totalResults, correct, wrong, tp, tn, fp, fn,
        {_HARD_AUC_FROM_CELLS} AS roc_auc
 FROM counts
 """
+
+SCORING_LOG_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE \"{name}\" IS NULL) AS n_null, "
+    f"count(DISTINCT \"{name}\") AS n_distinct FROM model_outputs"
+    for name in LOG_COLUMNS
+)
+
+DUPLICATE_OUTPUT_IDS_SQL = f"""
+WITH versions AS (
+  SELECT {", ".join(LOG_COLUMNS)}, count(*) AS copies
+  FROM model_outputs
+  WHERE output_id IS NOT NULL
+  GROUP BY {", ".join(LOG_COLUMNS)}
+)
+SELECT output_id, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_variants
+FROM versions
+GROUP BY output_id
+HAVING sum(copies) >= 2
+"""

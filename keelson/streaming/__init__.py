@@ -11,6 +11,7 @@ from keelson.streaming.csv_ingest import read_ingested, start_csv_ingest
 from keelson.streaming.evaluation import (
     daily_evaluation,
     read_changelog,
+    read_increments,
     start_daily_evaluation,
     start_running_evaluation,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "start_csv_ingest",
     "daily_evaluation",
     "read_changelog",
+    "read_increments",
     "start_daily_evaluation",
     "start_running_evaluation",
     "start_stream_scoring",

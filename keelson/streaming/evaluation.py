@@ -1,20 +1,25 @@
 """Evaluation of a scoring log read as a stream.
 
 ``start_daily_evaluation`` counts, per model and UTC day of ``scored_at``,
-the events (distinct ``output_id``) that arrived on time: an event is late,
-and excluded, when it was received more than ``lateness`` after it was
-scored. Copies of an event are dropped with a watermark on ``scored_at``
-of the same length, which bounds the deduplication and aggregation state: an
-on-time copy can never be older than the watermark when the log arrives in
-order of receipt, and a copy older than that is late anyway.
+the events that arrived on time. An event is an ``output_id``: its earliest
+received copy stands for it, and the event is late, and excluded, when that
+copy was received more than ``lateness_hours`` after it was scored; other
+copies never count. The stream keeps one state row per output_id (the
+earliest copy so far and the batch in which the id was first seen), so
+copies are caught however far apart they arrive, and among copies arriving in
+the same micro-batch the earliest received wins. Each micro-batch adds the
+daily counts of the ids it saw for the first time to an increment log; the
+result is the sum of the increments. For very large logs use the RocksDB
+state store.
 
 ``start_running_evaluation`` keeps running per-model totals over every row,
 however late, and re-emits a model's totals whenever its rows arrive; the
-state is one row per model.
+state is one row per model. Its changelog holds the latest totals per model.
 
-Both run in update mode and write each micro-batch's updated rows into a
-changelog folder per batch id; :func:`read_changelog` gives the latest row
-per key.
+Every micro-batch writes into its own folder named by batch id, overwritten
+if Spark replays the batch, so restarts neither lose nor repeat counts. The
+stream equals :func:`daily_evaluation` when the log arrives in order of
+receipt.
 """
 
 from __future__ import annotations
@@ -25,11 +30,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.operators.metrics import evaluation_by_group
-from keelson.streaming.batches import changelog_sink, read_changelog, with_trigger
+from keelson.streaming.batches import changelog_sink, read_changelog, read_increments, with_trigger, write_batch
 
 __all__ = [
     "daily_evaluation",
     "read_changelog",
+    "read_increments",
     "start_daily_evaluation",
     "start_running_evaluation",
     "DAILY_OUTPUTS",
@@ -62,16 +68,17 @@ def _daily_counts(events: DataFrame, day: F.Column) -> DataFrame:
 
 
 def daily_evaluation(events: DataFrame, lateness_hours: int = 24) -> DataFrame:
-    """Batch form of the daily evaluation, for any order of arrival.
+    """Batch form of the daily evaluation, independent of arrival order.
 
-    Each event keeps its earliest on-time copy; the result has one row per
-    model and UTC day with kept events.
+    Each output_id is represented by its earliest received copy (ties broken
+    by the remaining fields); the event is kept when that copy is on time.
     """
-    on_time = _on_time(events, lateness_hours)
-    first = on_time.groupBy("output_id").agg(
-        F.min_by(F.struct("model_id", "scored_at", "label", "prediction"), F.col("received_at")).alias("_e")
-    ).select("_e.*")
-    counts = _daily_counts(first, _utc_day(F.col("scored_at")))
+    first = (
+        events.groupBy("output_id")
+        .agg(F.min(F.struct("received_at", "scored_at", "model_id", "label", "prediction")).alias("_e"))
+        .select("_e.*")
+    )
+    counts = _daily_counts(_on_time(first, lateness_hours), _utc_day(F.col("scored_at")))
     return counts.select("model_id", F.col("_period").alias("day"), *DAILY_OUTPUTS)
 
 
@@ -87,21 +94,32 @@ def start_daily_evaluation(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the daily per-model evaluation of the log files at ``source_path``."""
+    """Start the daily per-model evaluation of the log files at ``source_path``.
+
+    Read the result with ``read_increments(spark, output_path, ["model_id", "day"])``.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    delay = f"{lateness_hours} hours"
-    events = (
-        _on_time(reader.parquet(source_path), lateness_hours)
-        .withWatermark("scored_at", delay)
-        .dropDuplicatesWithinWatermark(["output_id"])
+    per_event = (
+        reader.parquet(source_path)
+        .withColumn("_seen", F.current_timestamp())
+        .groupBy("output_id")
+        .agg(
+            F.min(F.struct("received_at", "scored_at", "model_id", "label", "prediction")).alias("_first"),
+            F.min("_seen").alias("_first_seen"),
+            F.max("_seen").alias("_last_seen"),
+        )
     )
-    counts = _daily_counts(events, F.window("scored_at", "1 day"))
-    daily = counts.select("model_id", _utc_day(F.col("_period.start")).alias("day"), *DAILY_OUTPUTS)
+
+    def add_new_events(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.*")
+        counts = _daily_counts(_on_time(new, lateness_hours), _utc_day(F.col("scored_at")))
+        write_batch(counts.select("model_id", F.col("_period").alias("day"), *DAILY_OUTPUTS), output_path, batch_id)
+
     writer = (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(changelog_sink(output_path))
+        per_event.writeStream.outputMode("update")
+        .foreachBatch(add_new_events)
         .option("checkpointLocation", checkpoint_path)
     )
     return with_trigger(writer, available_now, interval).start()

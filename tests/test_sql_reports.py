@@ -20,6 +20,8 @@ CASES = [
     (sl.log_hard_roc_auc, sl.LOG_HARD_ROC_AUC_SQL),
     (sl.score_auc_by_model, sl.SCORE_AUC_BY_MODEL_SQL),
     (sl.evaluation_by_model, sl.EVALUATION_BY_MODEL_SQL),
+    (sl.scoring_log_profile, sl.SCORING_LOG_PROFILE_SQL),
+    (sl.duplicate_output_ids, sl.DUPLICATE_OUTPUT_IDS_SQL),
     (mr.cabin_input, mr.CABIN_INPUT_SQL),
     (mr.modelling_columns, mr.MODELLING_COLUMNS_SQL),
     (mr.indicator_columns, mr.INDICATOR_COLUMNS_SQL),

@@ -14,7 +14,7 @@ from keelson.plans.model_reports import logistic_scoring, supplied_model
 from keelson.plans.tables import read_table
 from keelson.schema import PASSENGER_HEADER
 from keelson.sources.passenger_csv import malformed_lines, read_passenger_csv
-from keelson.streaming.batches import read_batches, read_changelog
+from keelson.streaming.batches import read_batches, read_changelog, read_increments
 from keelson.streaming.csv_ingest import start_csv_ingest
 from keelson.streaming.evaluation import daily_evaluation, start_daily_evaluation, start_running_evaluation
 from keelson.streaming.scoring import start_stream_scoring
@@ -94,7 +94,7 @@ def test_daily_evaluation_stream_equals_batch(spark, log_landing, tmp_path):
     parts, landing, log = log_landing
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
     _feed(parts, landing, lambda: start_daily_evaluation(spark, landing, log.schema, output, checkpoint, max_files_per_trigger=1))
-    streamed = read_changelog(spark, output, ["model_id", "day"])
+    streamed = read_increments(spark, output, ["model_id", "day"])
     assert _rows(streamed) == _rows(daily_evaluation(log))
     late = log.where("received_at > scored_at + INTERVAL 24 HOURS").count()
     assert late > 0 and streamed.groupBy().sum("n").first()[0] < log.select("output_id").distinct().count()
@@ -108,12 +108,17 @@ def test_running_evaluation_stream_equals_batch(spark, log_landing, tmp_path):
     assert _rows(streamed) == _rows(evaluation_by_group(log, ["model_id"]))
 
 
-def test_daily_batch_form_keeps_first_on_time_copy(spark):
+def test_daily_batch_form_uses_the_earliest_copy(spark):
+    # Made-up log rows: an on-time event and its re-send, a late event, an
+    # unlabelled event, and an id whose first copy is late while a later,
+    # different copy is on time (the id is late and never counts).
     rows = [
         (1, "m", 1, 1.0, 1.0, 0.5, "2026-03-01 10:00:00", "2026-03-01 10:00:05"),
         (1, "m", 1, 1.0, 1.0, 0.5, "2026-03-01 10:00:00", "2026-03-02 09:00:00"),
         (2, "m", 2, 0.0, 1.0, 0.5, "2026-03-01 23:00:00", "2026-03-03 00:00:00"),
         (3, "m", 3, None, 1.0, 0.5, "2026-03-02 01:00:00", "2026-03-02 01:00:01"),
+        (4, "m", 4, 1.0, 1.0, 0.5, "2026-03-01 01:00:00", "2026-03-03 01:00:00"),
+        (4, "m", 4, 0.0, 0.0, 0.5, "2026-03-03 12:00:00", "2026-03-03 12:00:01"),
     ]
     df = spark.createDataFrame(rows, "output_id long, model_id string, PassengerId long, label double, prediction double, raw_score double, scored_at string, received_at string")
     df = df.selectExpr("output_id", "model_id", "PassengerId", "label", "prediction", "raw_score",
