@@ -1,26 +1,30 @@
 """End-to-end jobs from passenger CSV files to metrics or feature tables.
 
-``survival_job`` is the classic job: read CSV files with the declared
-schema (lines with unparsable numbers dropped), keep eligible rows, build
-the ten features, index the label, split 70/30 by keyed hash, train the
-chosen preset, score the preset's side of the split and report the
-evaluation record with the hard-prediction AUC. The fitted coefficients and
-the metrics are written to the log.
-
-The parsed model frame is persisted (memory, spilling to disk) for the label
-fit, the training and the scoring, so the CSV files are parsed once; lost
-blocks are recomputed from the files. The one-row report is computed before
-the cache is released.
+``classification_job`` reads CSV files with the declared schema (lines
+with unparsable numbers dropped), keeps keyed rows with their cabin code
+list parsed in place, hands them to a pluggable classifier and evaluates the
+predictions. ``survival_job`` plugs in a model preset: it builds the ten
+features, indexes the label, splits 70/30 by keyed hash, trains the preset,
+scores the preset's side of the split and reports the evaluation record with
+the hard-prediction AUC. Fitted coefficients and metrics go to the log.
+
+The parsed rows are persisted (memory, spilling to disk) for the label fit,
+the training and the scoring, so the CSV files are parsed once; lost blocks
+are recomputed from the files. The one-row report is computed before the
+cache is released.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.operators.codes import with_code_list
 from keelson.operators.features import feature_table
+from keelson.operators.metrics import summary_with_auc
 from keelson.plans import pipeline
 from keelson.plans.presets import LABEL_COLUMN, LOGISTIC_PRESET, PASSENGER_FEATURES, SVM_PRESET, Preset
 from keelson.sources.passenger_csv import read_passenger_csv
@@ -29,27 +33,42 @@ from keelson.sources.storage import require_path
 log = logging.getLogger(__name__)
 
 
-def survival_job(spark: SparkSession, csv_path: str, preset: Preset = SVM_PRESET) -> DataFrame:
-    """Train and evaluate ``preset`` on the passenger CSV files at ``csv_path``.
+@dataclass(frozen=True)
+class JobResult:
+    """Predictions (lazy) and the one-row evaluation record with AUC."""
+
+    predictions: DataFrame
+    metrics: DataFrame
+
+
+def classification_job(spark: SparkSession, csv_path: str, classifier: pipeline.Classifier) -> JobResult:
+    """Read the CSV files, run any classifier and evaluate its predictions.
 
-    Raises ``FileNotFoundError`` when ``csv_path`` does not exist.
+    The classifier receives the passenger rows with a key, with the cabin
+    code list parsed in place (Char, CharRest, Cabins), and returns rows with
+    ``label`` and ``prediction``. The evaluation record and the hard-prediction
+    AUC are computed in one pass and logged. Raises ``FileNotFoundError`` when
+    ``csv_path`` does not exist.
     """
     require_path(spark, csv_path)
     raw = read_passenger_csv(spark, csv_path, on_malformed="drop")
-    rows = pipeline.eligible_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = with_code_list(pipeline.eligible_rows(raw, ["PassengerId"])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prepared = pipeline.prepare(rows)
-        model = pipeline.train(prepared, preset)
-        scorer = pipeline.linear_model_scorer(model, PASSENGER_FEATURES)
-        report = pipeline.evaluate_model(prepared, scorer, preset.score_on)
+        predicted = classifier(rows)
+        report = summary_with_auc(predicted)
         (row,) = report.collect()
         log.info("roc_auc: %s", row["roc_auc"])
         log.info("evaluation: %s", row.asDict())
-        return spark.createDataFrame([row], report.schema)
+        return JobResult(predictions=predicted, metrics=spark.createDataFrame([row], report.schema))
     finally:
         rows.unpersist()
 
 
+def survival_job(spark: SparkSession, csv_path: str, preset: Preset = SVM_PRESET) -> DataFrame:
+    """Train and evaluate ``preset`` on the passenger CSV files at ``csv_path``."""
+    return classification_job(spark, csv_path, pipeline.preset_classifier(preset)).metrics
+
+
 def survival_svm_job(spark: SparkSession, csv_path: str) -> DataFrame:
     """The default job: linear SVM preset, scored on its training rows."""
     return survival_job(spark, csv_path, SVM_PRESET)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from keelson.operators.features import feature_table
 from keelson.operators.labels import LabelDictionary
-from keelson.operators.metrics import evaluate
+from keelson.operators.metrics import evaluate, summary_with_auc
 from keelson.operators.scoring import LinearModel, load_linear_models, score_all_models
 from keelson.operators.training import coefficient_report
 from keelson.plans import pipeline
@@ -171,7 +171,7 @@ def logistic_fixed_model_evaluation(spark: SparkSession, tables_dir: str) -> Dat
     return _fixed_model_evaluation(spark, tables_dir, "logit_v1", LOGISTIC_PRESET.score_on)
 
 
-def women_survive_rule(frame: DataFrame, dictionary: LabelDictionary) -> F.Column:
+def women_survive_rule(dictionary: LabelDictionary) -> F.Column:
     """Predict the label of Survived=1 for women and of Survived=0 otherwise."""
     survived, died = dictionary.index_of(1), dictionary.index_of(0)
     return F.when(F.col("Sex") == F.lit("female"), F.lit(survived)).otherwise(F.lit(died)).cast("double")
@@ -179,11 +179,8 @@ def women_survive_rule(frame: DataFrame, dictionary: LabelDictionary) -> F.Colum
 
 def rule_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of a pluggable rule model (women survive) over all labelled rows."""
-    rows = pipeline.eligible_rows(_manifest(spark, tables_dir), ("PassengerId", LABEL_COLUMN))
-    dictionary = LabelDictionary.fit(rows, LABEL_COLUMN)
-    labelled = rows.withColumn("label", dictionary.index_column())
-    scorer = pipeline.rule_scorer(lambda frame: women_survive_rule(frame, dictionary))
-    return pipeline.evaluate_all_rows(labelled, scorer).select(*EVALUATION_COLUMNS)
+    classifier = pipeline.rule_classifier(women_survive_rule)
+    return summary_with_auc(classifier(_manifest(spark, tables_dir))).select(*EVALUATION_COLUMNS)
 
 
 def _trained(spark: SparkSession, tables_dir: str, preset: Preset) -> tuple[pipeline.Prepared, LinearModel]:

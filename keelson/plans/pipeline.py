@@ -118,3 +118,39 @@ def evaluate_model(prepared: Prepared, model: Model, score_on: str) -> DataFrame
 def evaluate_all_rows(rows: DataFrame, model: Model) -> DataFrame:
     """Evaluation record and hard-prediction AUC of ``model`` over all ``rows``."""
     return summary_with_auc(model(rows))
+
+
+Classifier = Callable[[DataFrame], DataFrame]
+
+
+def preset_classifier(preset: Preset, spec: FeatureSpec = PASSENGER_FEATURES) -> Classifier:
+    """A classifier that prepares raw rows, trains ``preset`` on the training side
+    and returns its predictions on the preset's side of the split."""
+
+    def classify(rows: DataFrame) -> DataFrame:
+        prepared = prepare(rows, spec)
+        model = train(prepared, preset)
+        return predictions(prepared, linear_model_scorer(model, spec), preset.score_on)
+
+    return classify
+
+
+def rule_classifier(
+    rule: Callable[[LabelDictionary], "F.Column"],
+    label_column: str = LABEL_COLUMN,
+    required: Sequence[str] = ("PassengerId", LABEL_COLUMN),
+) -> Classifier:
+    """A classifier whose prediction is a fixed rule over the raw columns.
+
+    ``rule`` receives the label dictionary fitted on the eligible rows and
+    returns the prediction column (a label index).
+    """
+
+    def classify(rows: DataFrame) -> DataFrame:
+        eligible = eligible_rows(rows, required)
+        dictionary = LabelDictionary.fit(eligible, label_column)
+        return eligible.withColumns(
+            {"label": dictionary.index_column(F.col(label_column)), "prediction": rule(dictionary)}
+        )
+
+    return classify
