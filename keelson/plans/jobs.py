@@ -28,7 +28,6 @@ from keelson.operators.metrics import summary_with_auc
 from keelson.plans import pipeline
 from keelson.plans.presets import LABEL_COLUMN, LOGISTIC_PRESET, PASSENGER_FEATURES, SVM_PRESET, Preset
 from keelson.sources.passenger_csv import read_passenger_csv
-from keelson.sources.storage import require_path
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +49,6 @@ def classification_job(spark: SparkSession, csv_path: str, classifier: pipeline.
     AUC are computed in one pass and logged. Raises ``FileNotFoundError`` when
     ``csv_path`` does not exist.
     """
-    require_path(spark, csv_path)
     raw = read_passenger_csv(spark, csv_path, on_malformed="drop")
     rows = with_code_list(pipeline.eligible_rows(raw, ["PassengerId"])).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -7,7 +7,7 @@ from keelson.sources.passenger_csv import (
     parse_passenger_lines,
     read_passenger_csv,
 )
-from keelson.sources.storage import require_path, shared_work_dir, fresh_work_dir
+from keelson.sources.storage import fresh_work_dir, shared_work_dir
 
 __all__ = [
     "csv_lines",
@@ -15,7 +15,6 @@ __all__ = [
     "malformed_lines",
     "parse_passenger_lines",
     "read_passenger_csv",
-    "require_path",
     "shared_work_dir",
     "fresh_work_dir",
 ]

@@ -26,6 +26,7 @@ lists exactly the lines that ``"drop"`` removes, with the failing columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +49,16 @@ def csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The text lines of the CSV files at ``path`` with the name of their file.
 
     Columns: ``file_name`` (base name of the file) and ``line`` (the text
-    without its line break). Large files are split across tasks.
+    without its line break). Large files are split across tasks. Raises
+    ``FileNotFoundError`` when ``path`` does not exist.
     """
-    return spark.read.text(path).select(
+    try:
+        text = spark.read.text(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            raise FileNotFoundError(f"File {path} does not exist") from error
+        raise
+    return text.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )

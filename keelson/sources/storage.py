@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -34,13 +33,3 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique sub-folder name of the shared folder for one run."""
     return f"{shared_work_dir(spark)}/keelson-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def require_path(spark: SparkSession, path: str) -> None:
-    """Raise ``FileNotFoundError`` unless ``path`` (file, folder or glob) exists."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            raise FileNotFoundError(f"File {path} does not exist") from error
-        raise
