@@ -38,11 +38,11 @@ from keelson.schema import PASSENGER_FIELDS, PASSENGER_HEADER
 # quote inside a quoted field stands for one quote character.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_RAW = "_fields"
+_RAW = "_raw_"
 
 
 def _string_schema(fields: tuple[tuple[str, T.DataType], ...]) -> str:
-    return ", ".join(f"`{name}` STRING" for name, _ in fields)
+    return ", ".join(f"`{_RAW}{name}` STRING" for name, _ in fields)
 
 
 def csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -84,12 +84,14 @@ def parse_passenger_lines(
     data = lines.select(*keep, text.alias("line")).where(
         ~F.col("line").rlike(r"^[ \t]*$") & (F.col("line") != F.lit(header))
     )
+    # The parse is one generator output, so filters on its fields (the
+    # malformed-line policy) stay above it and each line is parsed once.
     parsed = data.select(
         *keep,
         "line",
-        F.from_csv(F.col("line"), _string_schema(fields), CSV_OPTIONS).alias(_RAW),
+        F.inline(F.array(F.from_csv(F.col("line"), _string_schema(fields), CSV_OPTIONS))),
     )
-    raw = {name: F.col(f"{_RAW}.`{name}`") for name, _ in fields}
+    raw = {name: F.col(f"`{_RAW}{name}`") for name, _ in fields}
     typed = [strict_cast(raw[name], dtype).alias(name) for name, dtype in fields]
     bad = F.array_compact(
         F.array(*[F.when(failed_cast(raw[name], dtype), F.lit(name)) for name, dtype in fields])
