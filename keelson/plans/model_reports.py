@@ -223,7 +223,8 @@ def compare_presets(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate over the test rows.
     """
     prepared = pipeline.prepare(_manifest(spark, tables_dir))
-    models = [(p.name, pipeline.train(prepared, p)) for p in (SVM_PRESET, LOGISTIC_PRESET)]
+    presets = (SVM_PRESET, LOGISTIC_PRESET)
+    models = list(zip([p.name for p in presets], pipeline.train_presets(prepared, presets)))
     test = prepared.side("test")
     scored = test.withColumns(
         {f"_pred_{name}": model.prediction(TERM_COLUMNS) for name, model in models}

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,12 @@ from keelson.operators.labels import LabelDictionary
 from keelson.operators.metrics import summary_with_auc
 from keelson.operators.scoring import LinearModel, score_linear
 from keelson.operators.split import hash_side
-from keelson.operators.training import as_linear_model, fit_linear_classifier, log_coefficients
+from keelson.operators.training import (
+    as_linear_model,
+    fit_linear_classifier,
+    log_coefficients,
+    spread_for_training,
+)
 from keelson.plans.presets import (
     LABEL_COLUMN,
     PASSENGER_FEATURES,
@@ -87,6 +93,23 @@ def train(prepared: Prepared, preset: Preset, model_id: str | None = None) -> Li
     return model
 
 
+def train_presets(prepared: Prepared, presets: Sequence[Preset]) -> list[LinearModel]:
+    """Fit several presets on the same training rows, assembled and persisted once."""
+    spec = prepared.spec
+    assembled = assemble_features(prepared.side("train"), spec.feature_columns())
+    narrow = spread_for_training(assembled.select("features", "label")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = []
+        for preset in presets:
+            fitted = fit_linear_classifier(narrow, preset.params)
+            model = as_linear_model(fitted, spec.feature_terms(), preset.name, preset.params)
+            log_coefficients(model)
+            models.append(model)
+        return models
+    finally:
+        narrow.unpersist()
+
+
 def linear_model_scorer(model: LinearModel, spec: FeatureSpec = PASSENGER_FEATURES) -> Model:
     """A model callable that scores with known coefficients (adds margin, score, prediction)."""
 
