@@ -1,7 +1,7 @@
 """Text-to-number casts with explicit, engine-independent rules.
 
 Spark's own casts accept forms such as ``" 5"``, ``"1e3"`` or ``"NaN"`` that a
-strict CSV contract rejects, and they differ from other engines on fractional
+strict CSV format rejects, and they differ from other engines on fractional
 input to integer types. These casts accept only the textual forms below and
 yield null for anything else, including values that overflow the target type.
 """

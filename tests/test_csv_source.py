@@ -16,7 +16,7 @@ from keelson.sources.passenger_csv import (
     parse_passenger_lines,
     read_passenger_csv,
 )
-from tests.csv_reference import parse_files
+from tests.csv_brute_force import parse_files
 
 # Made-up passenger lines for the test, covering the awkward cases: a quoted
 # comma, doubled quotes, a null age, a fractional age, wrong case, a null key,
