@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,3 +93,15 @@ def index_label(
     """Add the label index of ``column``; fits the dictionary on ``df`` if not given."""
     fitted = dictionary or LabelDictionary.fit(df, column)
     return df.withColumn(output, fitted.index_column()), fitted
+
+
+def label_dictionary_frame(counts: DataFrame, column: str, count_col: str, label_name: str = "label") -> DataFrame:
+    """The label dictionary as a lazy table, from a table of counts per class value.
+
+    ``counts`` may hold several rows per value (for example one per value and
+    split side); they are summed. The result is one row per non-null value
+    with its count and label index. The ranking runs on this small table.
+    """
+    totals = counts.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(count_col).alias(count_col))
+    order = Window.orderBy(F.col(count_col).desc(), F.col(column).cast("string").asc())
+    return totals.withColumn(label_name, (F.row_number().over(order) - 1).cast("double"))

@@ -33,26 +33,39 @@ SUMMARY_FIELDS = (
 )
 
 
-def _base_counts(label: Column, prediction: Column) -> dict[str, Column]:
+def _base_counts(label: Column, prediction: Column, weight: Column | None = None) -> dict[str, Column]:
     y, p = label, prediction
+    if weight is None:
+        total, count = F.count(F.lit(1)), count_where
+    else:
+        total = F.coalesce(F.sum(weight), F.lit(0)).cast("long")
+
+        def count(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0)).cast("long")
+
     return {
-        "totalResults": F.count(F.lit(1)),
-        "correct": count_where(p == y),
-        "wrong": count_where(p != y),
-        "tp": count_where((y == 1.0) & (p == 1.0)),
-        "tn": count_where((y == 0.0) & (p == 0.0)),
-        "fp": count_where((y == 0.0) & (p == 1.0)),
-        "fn": count_where((y == 1.0) & (p == 0.0)),
-        "truePositive": count_where((p == 0.0) & (p == y)),
-        "falseNegative": count_where((p == 0.0) & (p != y)),
-        "falsePositive": count_where((p == 1.0) & (p != y)),
+        "totalResults": total,
+        "correct": count(p == y),
+        "wrong": count(p != y),
+        "tp": count((y == 1.0) & (p == 1.0)),
+        "tn": count((y == 0.0) & (p == 0.0)),
+        "fp": count((y == 0.0) & (p == 1.0)),
+        "fn": count((y == 1.0) & (p == 0.0)),
+        "truePositive": count((p == 0.0) & (p == y)),
+        "falseNegative": count((p == 0.0) & (p != y)),
+        "falsePositive": count((p == 1.0) & (p != y)),
     }
 
 
 def _aggregate(
-    df: DataFrame, group_by: Sequence[str], label: str, prediction: str, wanted: Sequence[str]
+    df: DataFrame,
+    group_by: Sequence[str],
+    label: str,
+    prediction: str,
+    wanted: Sequence[str],
+    weight: str | None = None,
 ) -> DataFrame:
-    counts = _base_counts(F.col(label), F.col(prediction))
+    counts = _base_counts(F.col(label), F.col(prediction), None if weight is None else F.col(weight))
     aggs = [counts[name].alias(name) for name in wanted]
     return df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
 
@@ -74,13 +87,15 @@ def evaluate(
     label: str = "label",
     prediction: str = "prediction",
     group_by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Any selection of metrics, computed in one aggregate.
 
     ``outputs`` may name the counts ``totalResults``, ``correct``, ``wrong``,
     ``tp``, ``tn``, ``fp``, ``fn``, ``truePositive``, ``falseNegative``,
     ``falsePositive`` and the derived ``ratioWrong``, ``ratioCorrect`` and
-    ``roc_auc`` (hard-prediction AUC).
+    ``roc_auc`` (hard-prediction AUC). With ``weight``, each input row
+    stands for that many rows (a table of counts).
     """
     needs = {
         "ratioWrong": ("wrong", "totalResults"),
@@ -92,7 +107,7 @@ def evaluate(
         for part in needs.get(name, (name,)):
             if part not in base:
                 base.append(part)
-    counts = _aggregate(df, group_by, label, prediction, base)
+    counts = _aggregate(df, group_by, label, prediction, base, weight)
     return counts.select(*group_by, *[_derived(name).alias(name) for name in outputs])
 
 
@@ -116,9 +131,11 @@ def evaluation_summary(df: DataFrame, label: str = "label", prediction: str = "p
     return evaluate(df, SUMMARY_FIELDS, label, prediction)
 
 
-def summary_with_auc(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def summary_with_auc(
+    df: DataFrame, label: str = "label", prediction: str = "prediction", weight: str | None = None
+) -> DataFrame:
     """The evaluation record followed by the hard-prediction AUC, in one pass."""
-    return evaluate(df, (*SUMMARY_FIELDS, "roc_auc"), label, prediction)
+    return evaluate(df, (*SUMMARY_FIELDS, "roc_auc"), label, prediction, weight=weight)
 
 
 def hard_roc_auc(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -155,10 +155,12 @@ EVALUATION_COLUMNS = (
 
 
 def _fixed_model_evaluation(spark: SparkSession, tables_dir: str, model_id: str, score_on: str) -> DataFrame:
-    prepared = pipeline.prepare(_manifest(spark, tables_dir))
+    """One scan: label dictionary and metrics both come from a small table of counts."""
     model = supplied_model(spark, tables_dir, model_id)
-    scorer = pipeline.linear_model_scorer(model, SPEC)
-    return pipeline.evaluate_model(prepared, scorer, score_on).select(*EVALUATION_COLUMNS)
+    evaluated = pipeline.evaluate_from_counts(
+        _manifest(spark, tables_dir), pipeline.fixed_prediction(model, SPEC), score_on
+    )
+    return evaluated.select(*EVALUATION_COLUMNS)
 
 
 def svm_fixed_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.features import FeatureSpec, assemble_features, feature_table
-from keelson.operators.labels import LabelDictionary
+from keelson.operators.labels import LabelDictionary, label_dictionary_frame
 from keelson.operators.metrics import summary_with_auc
 from keelson.operators.scoring import LinearModel, score_linear
 from keelson.operators.split import hash_side
@@ -143,6 +143,49 @@ def evaluate_all_rows(rows: DataFrame, model: Model) -> DataFrame:
     return summary_with_auc(model(rows))
 
 
+def evaluate_from_counts(
+    df: DataFrame,
+    evaluator: Callable[[DataFrame, str, "str | None"], DataFrame],
+    score_on: str | None,
+    spec: FeatureSpec = PASSENGER_FEATURES,
+    label_column: str = LABEL_COLUMN,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    seed: int = SPLIT_SEED,
+    fraction: float = TRAIN_FRACTION,
+) -> DataFrame:
+    """Evaluation record and hard AUC of a model whose predictions need no fitting.
+
+    The eligible rows get their features and split side; ``evaluator`` (for
+    example :func:`fixed_prediction`) turns them into a small table of counts
+    in one scan and derives the label dictionary (fitted on all eligible
+    rows, as :func:`prepare` does) and the metrics of the ``score_on`` side
+    (every row when None) from that table.
+    """
+    rows = eligible_rows(df, required)
+    features = feature_table(rows, spec, extra=[label_column]).withColumn(
+        "side", hash_side(F.col(spec.key), seed, fraction)
+    )
+    return evaluator(features, label_column, score_on)
+
+
+def fixed_prediction(model: LinearModel, spec: FeatureSpec = PASSENGER_FEATURES):
+    """Counts-based evaluator of a linear model with known coefficients.
+
+    Counts rows per (class value, side, prediction); every later step works
+    on that table, whose size is bounded by the number of class values.
+    """
+
+    def evaluate_counts(features: DataFrame, label_column: str, score_on: str | None) -> DataFrame:
+        cells = features.groupBy(
+            label_column, "side", model.prediction(spec.term_columns()).alias("prediction")
+        ).agg(F.count(F.lit(1)).alias("_n"))
+        dictionary = label_dictionary_frame(cells, label_column, "_n").select(label_column, "label")
+        chosen = cells if score_on is None else cells.where(F.col("side") == F.lit(score_on))
+        return summary_with_auc(chosen.join(dictionary, label_column), weight="_n")
+
+    return evaluate_counts
+
+
 Classifier = Callable[[DataFrame], DataFrame]
 
 

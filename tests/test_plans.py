@@ -56,7 +56,7 @@ def test_scoring_filters_reach_the_scan(spark, sf001):
 
 @pytest.mark.parametrize(
     "report",
-    [sl.log_evaluation_summary, sl.evaluation_by_model, sl.log_hard_roc_auc, md.svm_fixed_model_evaluation],
+    [sl.log_evaluation_summary, sl.evaluation_by_model, sl.log_hard_roc_auc],
     ids=lambda f: f.__name__,
 )
 def test_metrics_are_one_aggregate_over_one_scan(spark, sf001, report):
@@ -66,6 +66,18 @@ def test_metrics_are_one_aggregate_over_one_scan(spark, sf001, report):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize(
+    "report", [md.svm_fixed_model_evaluation, md.logistic_fixed_model_evaluation], ids=lambda f: f.__name__
+)
+def test_fixed_model_evaluation_reads_the_table_once(spark, sf001, report):
+    plan = plan_text(report(spark, sf001)).split("Initial Plan")[-1]
+    assert scans(plan) == 1
+    assert not any(node in plan for node in PYTHON_NODES)
+    # The only shuffle of passenger rows is the partial-aggregated table of counts.
+    first_exchange = plan.rfind("Exchange ")
+    assert "HashAggregate" in plan[first_exchange:]
+
+
 def test_exact_auc_never_shuffles_rows_by_model_alone(spark, sf001):
     df = sl.score_auc_by_model(spark, sf001)
     plan = plan_text(df)
