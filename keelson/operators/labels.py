@@ -95,13 +95,19 @@ def index_label(
     return df.withColumn(output, fitted.index_column()), fitted
 
 
-def label_dictionary_frame(counts: DataFrame, column: str, count_col: str, label_name: str = "label") -> DataFrame:
-    """The label dictionary as a lazy table, from a table of counts per class value.
-
-    ``counts`` may hold several rows per value (for example one per value and
-    split side); they are summed. The result is one row per non-null value
-    with its count and label index. The ranking runs on this small table.
+def with_label_index_from_counts(
+    counts: DataFrame, column: str, count_col: str, label_name: str = "label"
+) -> DataFrame:
+    """Add the label index to a small table of counts per class value.
+
+    ``counts`` may hold several rows per class value (for example one per
+    value, split side and prediction). Each class is ranked by its total
+    count, ties by the text of the value, as :class:`LabelDictionary` does;
+    rows with a null value get a null index. Both windows run over the small
+    counts table, so no second pass over the data is needed.
     """
-    totals = counts.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(count_col).alias(count_col))
-    order = Window.orderBy(F.col(count_col).desc(), F.col(column).cast("string").asc())
-    return totals.withColumn(label_name, (F.row_number().over(order) - 1).cast("double"))
+    class_total = F.sum(count_col).over(Window.partitionBy(column))
+    with_totals = counts.withColumn("_class_total", class_total)
+    order = Window.orderBy(F.col("_class_total").desc(), F.col(column).cast("string").asc())
+    index = F.when(F.col(column).isNotNull(), (F.dense_rank().over(order) - 1).cast("double"))
+    return with_totals.withColumn(label_name, index).drop("_class_total")

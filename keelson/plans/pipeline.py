@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.features import FeatureSpec, assemble_features, feature_table
-from keelson.operators.labels import LabelDictionary, label_dictionary_frame
+from keelson.operators.labels import LabelDictionary, with_label_index_from_counts
 from keelson.operators.metrics import summary_with_auc
 from keelson.operators.scoring import LinearModel, score_linear
 from keelson.operators.split import hash_side
@@ -179,9 +179,9 @@ def fixed_prediction(model: LinearModel, spec: FeatureSpec = PASSENGER_FEATURES)
         cells = features.groupBy(
             label_column, "side", model.prediction(spec.term_columns()).alias("prediction")
         ).agg(F.count(F.lit(1)).alias("_n"))
-        dictionary = label_dictionary_frame(cells, label_column, "_n").select(label_column, "label")
-        chosen = cells if score_on is None else cells.where(F.col("side") == F.lit(score_on))
-        return summary_with_auc(chosen.join(dictionary, label_column), weight="_n")
+        labelled = with_label_index_from_counts(cells, label_column, "_n")
+        chosen = labelled if score_on is None else labelled.where(F.col("side") == F.lit(score_on))
+        return summary_with_auc(chosen, weight="_n")
 
     return evaluate_counts
 

@@ -40,3 +40,19 @@ def test_decode_inverts_index(spark):
 def test_too_many_labels_is_an_error(spark):
     with pytest.raises(ValueError):
         LabelDictionary.fit(_frame(spark, list(range(20))), "Survived", max_labels=10)
+
+
+def test_label_index_from_counts_matches_dictionary(spark):
+    from keelson.operators.labels import with_label_index_from_counts
+
+    # Counts per (class value, side): value 1 is most frequent overall.
+    counts = spark.createDataFrame(
+        [(1, "train", 5), (1, "test", 2), (0, "train", 3), (0, "test", 3), (2, "test", 6), (None, "test", 9)],
+        "Survived int, side string, n long",
+    )
+    got = {(r.Survived, r.side): r.label for r in with_label_index_from_counts(counts, "Survived", "n").collect()}
+    assert got[(1, "train")] == got[(1, "test")] == 0.0
+    assert got[(0, "train")] == 1.0 and got[(2, "test")] == 2.0
+    assert got[(None, "test")] is None
+    tied = spark.createDataFrame([(1, 4), (0, 4)], "Survived int, n long")
+    assert {r.Survived: r.label for r in with_label_index_from_counts(tied, "Survived", "n").collect()} == {0: 0.0, 1: 1.0}
