@@ -108,6 +108,8 @@ def with_label_index_from_counts(
     """
     class_total = F.sum(count_col).over(Window.partitionBy(column))
     with_totals = counts.withColumn("_class_total", class_total)
-    order = Window.orderBy(F.col("_class_total").desc(), F.col(column).cast("string").asc())
+    order = Window.orderBy(
+        F.col(column).isNull(), F.col("_class_total").desc(), F.col(column).cast("string").asc()
+    )
     index = F.when(F.col(column).isNotNull(), (F.dense_rank().over(order) - 1).cast("double"))
     return with_totals.withColumn(label_name, index).drop("_class_total")
