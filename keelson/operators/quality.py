@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +12,27 @@ from pyspark.sql import functions as F
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: column_name, n_rows, n_null, n_distinct (non-null values).
 
-    All counts come from one aggregate. Exact distinct counts use Spark's
-    distinct-aggregate rewrite (one expand and a two-level aggregation), so
-    frequent values are collapsed in each task before any shuffle. NaN is a
-    value, counted once, and not a null.
+    Each column is profiled by its own narrow aggregate (Parquet reads only
+    that column) and the one-row results are unioned. The exact distinct
+    count pre-aggregates the column's values in each task before the
+    shuffle, so frequent values cost nothing extra. NaN is a value, counted
+    once, and not a null.
     """
     names = list(columns) if columns is not None else df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(names):
+    if not names:
+        raise ValueError("no columns to profile")
+    parts = []
+    for name in names:
         c = F.col(f"`{name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_null_{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_distinct_{i}"))
-    wide = df.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
+        parts.append(
+            df.select(c).agg(
                 F.lit(name).alias("column_name"),
-                F.col("_rows").alias("n_rows"),
-                F.col(f"_null_{i}").alias("n_null"),
-                F.col(f"_distinct_{i}").alias("n_distinct"),
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(c.isNull()).alias("n_null"),
+                F.count_distinct(c).alias("n_distinct"),
             )
-            for i, name in enumerate(names)
-        ]
-    )
-    return wide.select(F.inline(per_column))
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
