@@ -2,6 +2,7 @@
 small fitted object such as a label dictionary or a linear model)."""
 
 from keelson.operators.auc import binned_roc_auc, exact_roc_auc
+from keelson.operators.broadcast import bounded_broadcast
 from keelson.operators.codes import parse_code_list, with_code_list
 from keelson.operators.columns import drop_columns, fill_missing, select_columns
 from keelson.operators.enrich import enrich_join
@@ -18,7 +19,7 @@ from keelson.operators.features import (
     indicator_table,
     sqrt_feature_table,
 )
-from keelson.operators.labels import LabelDictionary, index_label
+from keelson.operators.labels import LabelDictionary, index_label, with_label_index_from_counts
 from keelson.operators.metrics import (
     accuracy_ratios,
     confusion_counts,
@@ -41,6 +42,7 @@ from keelson.operators.training import (
     as_linear_model,
     coefficient_report,
     fit_linear_classifier,
+    spread_for_training,
 )
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -124,3 +124,11 @@ def test_missing_path_raises(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         survival_svm_job(spark, str(tmp_path / "nowhere.csv"))
+
+
+def test_command_line_job(spark, csv_folder, capsys):
+    from keelson.cli import main
+
+    assert main([csv_folder, "--model", "svm"]) == 0
+    assert "totalResults" in capsys.readouterr().out
+    assert main([csv_folder + "/missing.csv"]) == 2
