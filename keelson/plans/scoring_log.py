@@ -12,8 +12,10 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.operators.auc import binned_roc_auc, exact_roc_auc
+from keelson.operators.broadcast import bounded_broadcast
 from keelson.operators.metrics import (
     accuracy_ratios,
     confusion_counts,
@@ -109,6 +111,44 @@ def duplicate_output_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_keys(_log(spark, tables_dir), "output_id")
 
 
+CALIBRATION_BINS = 10
+
+
+def logistic_calibration(spark: SparkSession, tables_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Reliability table of the logistic models: per model and probability bin,
+    the rows, the mean predicted probability and the observed share of label 1.0.
+
+    Only models whose kind is ``logistic`` in the weights table are included
+    (their raw_score is a probability); rows with a null label or score are
+    left out. Bins have equal width over [0, 1]; a score of 1.0 falls in the
+    last bin. The model list is small and broadcast after a size check.
+    """
+    kinds = read_table(spark, tables_dir, "model_weights").select("model_id", "model_kind").distinct()
+    logistic = bounded_broadcast(kinds.where(F.col("model_kind") == "logistic").select("model_id"))
+    scored = _log(spark, tables_dir).join(logistic, "model_id", "left_semi").where(
+        F.col("label").isNotNull() & F.col("raw_score").isNotNull()
+    )
+    bin_index = F.least(F.floor(F.col("raw_score") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return scored.groupBy("model_id", bin_index.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("raw_score").alias("mean_score"),
+        F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0)).alias("observed_rate"),
+    )
+
+
+def daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and UTC day of scored_at: rows, and the shares of label 1.0 and
+    prediction 1.0 among rows where each is known, to spot drift."""
+    log = _log(spark, tables_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / F.lit(86400)).cast("int"))
+    y, p = F.col("label"), F.col("prediction")
+    return log.groupBy("model_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.when(y.isNotNull(), (y == 1.0).cast("double"))).alias("label_rate"),
+        F.avg(F.when(p.isNotNull(), (p == 1.0).cast("double"))).alias("prediction_rate"),
+    )
+
+
 CORRECT_PREDICTIONS_SQL = """
 SELECT * FROM model_outputs WHERE prediction = label
 """
@@ -228,3 +268,24 @@ FROM versions
 GROUP BY output_id
 HAVING sum(copies) >= 2
 """
+
+LOGISTIC_CALIBRATION_SQL = f"""
+SELECT model_id,
+       CAST(least(floor(raw_score * {CALIBRATION_BINS}), {CALIBRATION_BINS - 1}) AS INTEGER) AS bin,
+       count(*) AS n,
+       avg(raw_score) AS mean_score,
+       avg(CASE WHEN label = 1.0 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM model_outputs
+WHERE label IS NOT NULL AND raw_score IS NOT NULL
+  AND model_id IN (SELECT model_id FROM model_weights WHERE model_kind = 'logistic')
+GROUP BY 1, 2
+"""
+
+DAILY_RATES_SQL = """
+SELECT model_id, CAST(timezone('UTC', scored_at) AS DATE) AS day,
+       count(*) AS n,
+       avg(CASE WHEN label IS NOT NULL THEN CAST(label = 1.0 AS DOUBLE) END) AS label_rate,
+       avg(CASE WHEN prediction IS NOT NULL THEN CAST(prediction = 1.0 AS DOUBLE) END) AS prediction_rate
+FROM model_outputs
+GROUP BY 1, 2
+"""

@@ -22,6 +22,8 @@ CASES = [
     (sl.evaluation_by_model, sl.EVALUATION_BY_MODEL_SQL),
     (sl.scoring_log_profile, sl.SCORING_LOG_PROFILE_SQL),
     (sl.duplicate_output_ids, sl.DUPLICATE_OUTPUT_IDS_SQL),
+    (sl.logistic_calibration, sl.LOGISTIC_CALIBRATION_SQL),
+    (sl.daily_rates, sl.DAILY_RATES_SQL),
     (mr.cabin_input, mr.CABIN_INPUT_SQL),
     (mr.modelling_columns, mr.MODELLING_COLUMNS_SQL),
     (mr.indicator_columns, mr.INDICATOR_COLUMNS_SQL),
