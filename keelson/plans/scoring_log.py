@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.auc import binned_roc_auc, exact_roc_auc
+from keelson.functions.metrics import safe_ratio
 from keelson.operators.broadcast import bounded_broadcast
 from keelson.operators.metrics import (
     accuracy_ratios,
@@ -136,6 +137,57 @@ def logistic_calibration(spark: SparkSession, tables_dir: str, bins: int = CALIB
     )
 
 
+# Probability thresholds of the sweep: 0.1, 0.2, ..., 0.9.
+SWEEP_THRESHOLDS = tuple(round(i / 10, 1) for i in range(1, 10))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logistic model and probability threshold t: the confusion cells of
+    predicting 1.0 when raw_score > t, with precision, recall and accuracy.
+
+    One aggregate counts every cell at every threshold (no row is
+    duplicated); the thresholds are then unfolded into rows.
+    """
+    kinds = read_table(spark, tables_dir, "model_weights").select("model_id", "model_kind").distinct()
+    logistic = bounded_broadcast(kinds.where(F.col("model_kind") == "logistic").select("model_id"))
+    scored = _log(spark, tables_dir).join(logistic, "model_id", "left_semi").where(
+        F.col("label").isNotNull() & F.col("raw_score").isNotNull()
+    )
+    y, score = F.col("label"), F.col("raw_score")
+    aggs = []
+    for i, t in enumerate(SWEEP_THRESHOLDS):
+        above = score > F.lit(t)
+        aggs += [
+            F.count_if(above & (y == 1.0)).alias(f"tp{i}"),
+            F.count_if(above & (y == 0.0)).alias(f"fp{i}"),
+            F.count_if(~above & (y == 0.0)).alias(f"tn{i}"),
+            F.count_if(~above & (y == 1.0)).alias(f"fn{i}"),
+        ]
+    wide = scored.groupBy("model_id").agg(*aggs)
+    per_threshold = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("threshold"),
+                *[F.col(f"{cell}{i}").alias(cell) for cell in ("tp", "fp", "tn", "fn")],
+            )
+            for i, t in enumerate(SWEEP_THRESHOLDS)
+        ]
+    )
+    cells = wide.select("model_id", F.inline(per_threshold))
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    return cells.select(
+        "model_id",
+        "threshold",
+        "tp",
+        "fp",
+        "tn",
+        "fn",
+        safe_ratio(tp, tp + fp).alias("precision"),
+        safe_ratio(tp, tp + fn).alias("recall"),
+        safe_ratio(tp + tn, tp + fp + tn + fn).alias("accuracy"),
+    )
+
+
 def daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model and UTC day of scored_at: rows, and the shares of label 1.0 and
     prediction 1.0 among rows where each is known, to spot drift."""
@@ -289,3 +341,24 @@ SELECT model_id, CAST(timezone('UTC', scored_at) AS DATE) AS day,
 FROM model_outputs
 GROUP BY 1, 2
 """
+
+THRESHOLD_SWEEP_SQL = """
+WITH scored AS (
+  SELECT model_id, label, raw_score FROM model_outputs
+  WHERE label IS NOT NULL AND raw_score IS NOT NULL
+    AND model_id IN (SELECT model_id FROM model_weights WHERE model_kind = 'logistic')
+), cells AS (
+  SELECT model_id, t.threshold,
+         count(*) FILTER (WHERE raw_score > t.threshold AND label = 1.0) AS tp,
+         count(*) FILTER (WHERE raw_score > t.threshold AND label = 0.0) AS fp,
+         count(*) FILTER (WHERE raw_score <= t.threshold AND label = 0.0) AS tn,
+         count(*) FILTER (WHERE raw_score <= t.threshold AND label = 1.0) AS fn
+  FROM scored, (SELECT CAST(i AS DOUBLE) / 10 AS threshold FROM range(1, 10) r(i)) t
+  GROUP BY model_id, t.threshold
+)
+SELECT model_id, threshold, tp, fp, tn, fn,
+       CAST(tp AS DOUBLE) / NULLIF(tp + fp, 0) AS precision,
+       CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) AS recall,
+       CAST(tp + tn AS DOUBLE) / NULLIF(tp + fp + tn + fn, 0) AS accuracy
+FROM cells
+"""

@@ -24,6 +24,7 @@ CASES = [
     (sl.duplicate_output_ids, sl.DUPLICATE_OUTPUT_IDS_SQL),
     (sl.logistic_calibration, sl.LOGISTIC_CALIBRATION_SQL),
     (sl.daily_rates, sl.DAILY_RATES_SQL),
+    (sl.threshold_sweep, sl.THRESHOLD_SWEEP_SQL),
     (mr.cabin_input, mr.CABIN_INPUT_SQL),
     (mr.modelling_columns, mr.MODELLING_COLUMNS_SQL),
     (mr.indicator_columns, mr.INDICATOR_COLUMNS_SQL),
