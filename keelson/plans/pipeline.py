@@ -119,30 +119,11 @@ def linear_model_scorer(model: LinearModel, spec: FeatureSpec = PASSENGER_FEATUR
     return score
 
 
-def rule_scorer(rule: Callable[[DataFrame], "F.Column"]) -> Model:
-    """A model callable whose prediction is the column expression ``rule``."""
-
-    def score(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("prediction", rule(frame))
-
-    return score
-
-
 def predictions(prepared: Prepared, model: Model, score_on: str) -> DataFrame:
     """The model's output on one side of the split (``"train"`` or ``"test"``)."""
     return model(prepared.side(score_on))
 
 
-def evaluate_model(prepared: Prepared, model: Model, score_on: str) -> DataFrame:
-    """Evaluation record and hard-prediction AUC of ``model`` on one side, in one pass."""
-    return summary_with_auc(predictions(prepared, model, score_on))
-
-
-def evaluate_all_rows(rows: DataFrame, model: Model) -> DataFrame:
-    """Evaluation record and hard-prediction AUC of ``model`` over all ``rows``."""
-    return summary_with_auc(model(rows))
-
-
 def evaluate_from_counts(
     df: DataFrame,
     evaluator: Callable[[DataFrame, str, "str | None"], DataFrame],
