@@ -14,9 +14,10 @@ bucket totals supplies the offsets from earlier buckets. Every branch reads
 the narrow (group, score, label) columns and pre-aggregates before its
 shuffle, so only two shuffles carry per-score data.
 
-``binned_roc_auc`` cuts each group's score range into at most ``bins``
-equal-width bins and integrates the ROC curve through the bin edges; rows in
-the same bin count as tied. It needs two narrow scans and no shuffle of
+``binned_roc_auc`` cuts each group's score range (between its approximate
+0.1% and 99.9% quantiles; scores beyond fall into the end bins) into at most
+``bins`` equal-width bins and integrates the ROC curve through the bin
+edges; rows in the same bin count as tied. It needs two narrow scans and no shuffle of
 per-row data.
 """
 
@@ -61,22 +62,33 @@ def _finish(contrib: DataFrame, group_by: Sequence[str], output: str) -> DataFra
     return totals.select(*group_by, auc.alias(output))
 
 
-def _with_bucket(rows: DataFrame, group_by: Sequence[str], score: str, buckets) -> DataFrame:
-    """Attach a monotone bucket number computed from each group's finite score range.
+def _with_bucket(rows: DataFrame, group_by: Sequence[str], score: str, buckets, tail: float = 0.001) -> DataFrame:
+    """Attach a monotone bucket number computed from each group's score range.
 
-    ``buckets`` is a fixed count, or a function of the group's row count.
-    The range table has one row per group and is broadcast when it is small,
-    so the rows are never shuffled by group (a group may hold most rows).
+    The range runs between the group's approximate ``tail`` and ``1 - tail``
+    quantiles of the finite scores (a sketch aggregate, merged across tasks),
+    so a few extreme scores cannot squeeze the bulk into one bucket; scores
+    outside it fall into the end buckets. ``buckets`` is a fixed count, or a
+    function of the group's row count. The range table has one row per group
+    and is broadcast after a size check, so the rows are never shuffled by
+    group (a group may hold most rows).
     """
     s = F.col(score)
-    finite = _finite(s)
+    finite_score = F.when(_finite(s), s)
     n_rows = F.count(F.lit(1))
     n_buckets = buckets(n_rows) if callable(buckets) else F.lit(int(buckets))
     ranges = rows.groupBy(*group_by).agg(
-        F.min(F.when(finite, s)).alias("_lo"),
-        F.max(F.when(finite, s)).alias("_hi"),
+        F.percentile_approx(finite_score, F.array(F.lit(tail), F.lit(1.0 - tail)), 10_000).alias("_q"),
+        F.min(finite_score).alias("_min"),
+        F.max(finite_score).alias("_max"),
         n_buckets.cast("long").alias("_nb"),
     )
+    ranges = ranges.select(
+        *group_by,
+        F.coalesce(F.col("_q")[0], F.col("_min")).alias("_lo"),
+        F.coalesce(F.col("_q")[1], F.col("_max")).alias("_hi"),
+        "_nb",
+    )
     return rows.join(bounded_broadcast(ranges), list(group_by)).withColumn(
         "_b", _bucket(s, F.col("_lo"), F.col("_hi"), F.col("_nb"))
     )

@@ -92,3 +92,12 @@ def test_binned_auc_on_scoring_log(spark, sf001):
     assert exact.keys() == binned.keys()
     for model_id, value in exact.items():
         assert abs(binned[model_id] - value) <= 0.01 * value
+
+
+def test_an_extreme_score_does_not_collapse_the_bins(spark):
+    rows = _rows(5, 4000) + [("a", 1e9, 1.0), ("a", -1e9, 0.0)]
+    exact = {r.g: r.roc_auc for r in exact_roc_auc(_frame(spark, rows), ["g"], "score", "label", rows_per_bucket=100).collect()}
+    binned = {r.g: r.roc_auc for r in binned_roc_auc(_frame(spark, rows), ["g"], "score", "label").collect()}
+    want = pairwise_auc([(s, y) for g, s, y in rows if g == "a"])
+    assert exact["a"] == pytest.approx(want, rel=1e-12)
+    assert abs(binned["a"] - want) <= 0.01 * want
