@@ -362,3 +362,138 @@ SELECT totalResults, correct, wrong, truePositive, falseNegative, falsePositive,
        (CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) + CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0)) / 2.0 AS roc_auc
 FROM counts
 """
+
+
+_SPLIT_SIDE = """CASE WHEN substr(md5('5043:' || CAST(PassengerId AS VARCHAR)), 1, 8) < 'b3333333'
+            THEN 'train' ELSE 'test' END"""
+
+_ELIGIBLE_FEATURES = f"""
+SELECT PassengerId, Survived, {_SPLIT_SIDE} AS side,
+       CAST(Pclass AS DOUBLE) AS Pclass, CAST(coalesce(Age, 0) AS DOUBLE) AS Age,
+       CAST(SibSp AS DOUBLE) AS SibSp, CAST(Parch AS DOUBLE) AS Parch,
+       CASE WHEN Age >= 0 THEN round(sqrt(CAST(Age AS DOUBLE)), 6) ELSE 0.0 END AS sqr_fare,
+       CASE WHEN Sex = 'male' THEN 1.0 ELSE 0.0 END AS Gender_male,
+       CASE WHEN Sex = 'female' THEN 1.0 ELSE 0.0 END AS Gender_female,
+       CASE WHEN Embarked = 'C' THEN 1.0 ELSE 0.0 END AS Embarked_C,
+       CASE WHEN Embarked = 'S' THEN 1.0 ELSE 0.0 END AS Embarked_S,
+       CASE WHEN Embarked = 'Q' THEN 1.0 ELSE 0.0 END AS Embarked_Q
+FROM manifest
+WHERE PassengerId IS NOT NULL AND Survived IS NOT NULL AND Pclass IS NOT NULL
+  AND SibSp IS NOT NULL AND Parch IS NOT NULL
+"""
+
+
+def _weighted_margin(model_id: str, alias: str = "f") -> str:
+    """Margin of one supplied model over the feature columns of ``alias``."""
+    terms = [
+        ("Pclass", "Pclass"), ("Age", "Age"), ("SibSp", "SibSp"), ("Parch", "Parch"),
+        ("sqr_fare", "sqr_fare"), ("Gender=male", "Gender_male"), ("Gender=female", "Gender_female"),
+        ("Embarked=C", "Embarked_C"), ("Embarked=S", "Embarked_S"), ("Embarked=Q", "Embarked_Q"),
+    ]
+    parts = [
+        f"{alias}.{column} * (SELECT weight FROM model_weights WHERE model_id = '{model_id}' AND term = '{term}')"
+        for term, column in terms
+    ]
+    intercept = f"(SELECT weight FROM model_weights WHERE model_id = '{model_id}' AND term = 'intercept')"
+    return " + ".join(parts) + f" + {intercept}"
+
+
+def _fixed_evaluation_sql(model_id: str, side: str, logistic: bool) -> str:
+    margin = _weighted_margin(model_id)
+    predicted = (
+        f"CASE WHEN 1.0 / (1.0 + exp(-({margin}))) > 0.4 THEN 1.0 ELSE 0.0 END"
+        if logistic
+        else f"CASE WHEN {margin} > 0 THEN 1.0 ELSE 0.0 END"
+    )
+    return f"""
+WITH f AS ({_ELIGIBLE_FEATURES}),
+dict AS (
+  SELECT Survived,
+         CAST(row_number() OVER (ORDER BY n DESC, CAST(Survived AS VARCHAR)) - 1 AS DOUBLE) AS label
+  FROM (SELECT Survived, count(*) AS n FROM f GROUP BY Survived)
+),
+scored AS (
+  SELECT d.label, {predicted} AS prediction
+  FROM f JOIN dict d ON f.Survived = d.Survived
+  WHERE f.side = '{side}'
+),
+counts AS (
+  SELECT count(*) AS totalResults,
+         count(*) FILTER (WHERE prediction = label) AS correct,
+         count(*) FILTER (WHERE prediction <> label) AS wrong,
+         count(*) FILTER (WHERE prediction = 0.0 AND prediction = label) AS truePositive,
+         count(*) FILTER (WHERE prediction = 0.0 AND prediction <> label) AS falseNegative,
+         count(*) FILTER (WHERE prediction = 1.0 AND prediction <> label) AS falsePositive,
+         count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0) AS tp,
+         count(*) FILTER (WHERE label = 0.0 AND prediction = 0.0) AS tn,
+         count(*) FILTER (WHERE label = 0.0 AND prediction = 1.0) AS fp,
+         count(*) FILTER (WHERE label = 1.0 AND prediction = 0.0) AS fn
+  FROM scored
+)
+SELECT totalResults, correct, wrong, truePositive, falseNegative, falsePositive,
+       CAST(wrong AS DOUBLE) / NULLIF(totalResults, 0) AS ratioWrong,
+       CAST(correct AS DOUBLE) / NULLIF(totalResults, 0) AS ratioCorrect,
+       (CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) + CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0)) / 2.0 AS roc_auc
+FROM counts
+"""
+
+
+SVM_FIXED_MODEL_EVALUATION_SQL = _fixed_evaluation_sql("svm_v2", "train", logistic=False)
+
+LOGISTIC_FIXED_MODEL_EVALUATION_SQL = _fixed_evaluation_sql("logit_v1", "test", logistic=True)
+
+_UNLABELLED_FEATURES = """
+SELECT PassengerId,
+       CAST(Pclass AS DOUBLE) AS Pclass, CAST(coalesce(Age, 0) AS DOUBLE) AS Age,
+       CAST(SibSp AS DOUBLE) AS SibSp, CAST(Parch AS DOUBLE) AS Parch,
+       CASE WHEN Age >= 0 THEN round(sqrt(CAST(Age AS DOUBLE)), 6) ELSE 0.0 END AS sqr_fare,
+       CASE WHEN Sex = 'male' THEN 1.0 ELSE 0.0 END AS Gender_male,
+       CASE WHEN Sex = 'female' THEN 1.0 ELSE 0.0 END AS Gender_female,
+       CASE WHEN Embarked = 'C' THEN 1.0 ELSE 0.0 END AS Embarked_C,
+       CASE WHEN Embarked = 'S' THEN 1.0 ELSE 0.0 END AS Embarked_S,
+       CASE WHEN Embarked = 'Q' THEN 1.0 ELSE 0.0 END AS Embarked_Q
+FROM manifest
+WHERE Survived IS NULL AND PassengerId IS NOT NULL
+  AND Pclass IS NOT NULL AND SibSp IS NOT NULL AND Parch IS NOT NULL
+"""
+
+UNLABELLED_PREDICTIONS_SQL = f"""
+WITH f AS ({_UNLABELLED_FEATURES}),
+p AS (
+  SELECT PassengerId, 1.0 / (1.0 + exp(-({_weighted_margin("logit_v1")}))) AS probability FROM f
+), dict AS ({_LABEL_DICTIONARY})
+SELECT p.PassengerId, p.probability,
+       CASE WHEN p.probability > 0.4 THEN 1.0 ELSE 0.0 END AS prediction,
+       d.Survived AS predicted_survived
+FROM p LEFT JOIN dict d ON d.label = CASE WHEN p.probability > 0.4 THEN 1.0 ELSE 0.0 END
+"""
+
+ALL_MODEL_SCORES_SQL = """
+WITH f AS (""" + _SCORABLE_FEATURES + """),
+w AS (
+  SELECT model_id, any_value(model_kind) AS kind,
+         max(weight) FILTER (WHERE term = 'Pclass') AS Pclass,
+         max(weight) FILTER (WHERE term = 'Age') AS Age,
+         max(weight) FILTER (WHERE term = 'SibSp') AS SibSp,
+         max(weight) FILTER (WHERE term = 'Parch') AS Parch,
+         max(weight) FILTER (WHERE term = 'sqr_fare') AS sqr_fare,
+         max(weight) FILTER (WHERE term = 'Gender=male') AS Gender_male,
+         max(weight) FILTER (WHERE term = 'Gender=female') AS Gender_female,
+         max(weight) FILTER (WHERE term = 'Embarked=C') AS Embarked_C,
+         max(weight) FILTER (WHERE term = 'Embarked=S') AS Embarked_S,
+         max(weight) FILTER (WHERE term = 'Embarked=Q') AS Embarked_Q,
+         max(weight) FILTER (WHERE term = 'intercept') AS intercept
+  FROM model_weights GROUP BY model_id
+), m AS (
+  SELECT f.PassengerId, w.model_id, w.kind,
+         w.intercept + f.Pclass * w.Pclass + f.Age * w.Age + f.SibSp * w.SibSp + f.Parch * w.Parch
+         + f.sqr_fare * w.sqr_fare + f.Gender_male * w.Gender_male + f.Gender_female * w.Gender_female
+         + f.Embarked_C * w.Embarked_C + f.Embarked_S * w.Embarked_S + f.Embarked_Q * w.Embarked_Q AS margin
+  FROM f CROSS JOIN w
+)
+SELECT PassengerId, model_id,
+       CASE WHEN kind = 'logistic' THEN 1.0 / (1.0 + exp(-margin)) ELSE margin END AS score,
+       CASE WHEN kind = 'logistic' THEN (CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.4 THEN 1.0 ELSE 0.0 END)
+            ELSE (CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END) END AS prediction
+FROM m
+"""

@@ -147,3 +147,26 @@ def start_running_evaluation(
         .option("checkpointLocation", checkpoint_path)
     )
     return with_trigger(writer, available_now, interval).start()
+
+
+# The daily evaluation in SQL over a view named model_outputs (the batch form's result).
+DAILY_EVALUATION_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY output_id
+           ORDER BY received_at, scored_at, model_id, label NULLS FIRST, prediction NULLS FIRST) AS copy
+  FROM model_outputs
+), kept AS (
+  SELECT * FROM ranked
+  WHERE copy = 1 AND received_at <= scored_at + INTERVAL 24 HOUR
+)
+SELECT model_id, CAST(timezone('UTC', scored_at) AS DATE) AS day,
+       count(*) AS n,
+       count(*) FILTER (WHERE prediction = label) AS correct,
+       count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0) AS tp,
+       count(*) FILTER (WHERE label = 0.0 AND prediction = 0.0) AS tn,
+       count(*) FILTER (WHERE label = 0.0 AND prediction = 1.0) AS fp,
+       count(*) FILTER (WHERE label = 1.0 AND prediction = 0.0) AS fn
+FROM kept
+GROUP BY 1, 2
+"""

@@ -7,8 +7,15 @@ import pytest
 from keelson.plans import manifest_reports as mr
 from keelson.plans import model_reports as md
 from keelson.plans import scoring_log as sl
+from keelson.plans.tables import read_table
+from keelson.streaming.evaluation import DAILY_EVALUATION_SQL, daily_evaluation
 from tests.oracle import assert_same_rows
 
+
+def daily_log_evaluation(spark, tables_dir):
+    return daily_evaluation(read_table(spark, tables_dir, "model_outputs"))
+
+
 CASES = [
     (sl.correct_predictions, sl.CORRECT_PREDICTIONS_SQL),
     (sl.misclassified_predictions, sl.MISCLASSIFIED_PREDICTIONS_SQL),
@@ -45,6 +52,11 @@ CASES = [
     (md.model_coefficient_table, md.MODEL_COEFFICIENT_TABLE_SQL),
     (md.decoded_svm_predictions, md.DECODED_SVM_PREDICTIONS_SQL),
     (md.rule_model_evaluation, md.RULE_MODEL_EVALUATION_SQL),
+    (md.svm_fixed_model_evaluation, md.SVM_FIXED_MODEL_EVALUATION_SQL),
+    (md.logistic_fixed_model_evaluation, md.LOGISTIC_FIXED_MODEL_EVALUATION_SQL),
+    (md.unlabelled_predictions, md.UNLABELLED_PREDICTIONS_SQL),
+    (md.all_model_scores, md.ALL_MODEL_SCORES_SQL),
+    (daily_log_evaluation, DAILY_EVALUATION_SQL),
 ]
 
 
