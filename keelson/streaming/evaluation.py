@@ -9,8 +9,10 @@ earliest copy so far and the batch in which the id was first seen), so
 copies are caught however far apart they arrive, and among copies arriving in
 the same micro-batch the earliest received wins. Each micro-batch adds the
 daily counts of the ids it saw for the first time to an increment log; the
-result is the sum of the increments. For very large logs use the RocksDB
-state store.
+result is the sum of the increments. That state grows with the number of
+distinct ids; ``dedup_horizon_hours`` bounds it with a watermark for logs
+whose repeated ids are re-sends arriving within that horizon. Use the
+RocksDB state store for large state.
 
 ``start_running_evaluation`` keeps running per-model totals over every row,
 however late, and re-emits a model's totals whenever its rows arrive; the
@@ -90,39 +92,53 @@ def start_daily_evaluation(
     checkpoint_path: str,
     *,
     lateness_hours: int = 24,
+    dedup_horizon_hours: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the daily per-model evaluation of the log files at ``source_path``.
 
-    Read the result with ``read_increments(spark, output_path, ["model_id", "day"])``.
+    With ``dedup_horizon_hours`` None (the default) every distinct output_id
+    keeps a state row, and the earliest received copy stands for the event
+    however far apart its copies arrive. With a horizon, copies are dropped
+    with a watermark on ``received_at`` of that length and the state stays
+    bounded; this is exact when the copies of an id are re-sends of the same
+    event received within the horizon of each other, as in a log that
+    retries deliveries. Read the result with
+    ``read_increments(spark, output_path, ["model_id", "day"])``.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    per_event = (
-        reader.parquet(source_path)
-        .withColumn("_seen", F.current_timestamp())
-        .groupBy("output_id")
-        .agg(
-            F.min(F.struct("received_at", "scored_at", "model_id", "label", "prediction")).alias("_first"),
-            F.min("_seen").alias("_first_seen"),
-            F.max("_seen").alias("_last_seen"),
-        )
-    )
+    events = reader.parquet(source_path)
 
-    def add_new_events(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.*")
-        counts = _daily_counts(_on_time(new, lateness_hours), _utc_day(F.col("scored_at")))
+    def write_counts(first_copies: DataFrame, batch_id: int) -> None:
+        counts = _daily_counts(_on_time(first_copies, lateness_hours), _utc_day(F.col("scored_at")))
         write_batch(counts.select("model_id", F.col("_period").alias("day"), *DAILY_OUTPUTS), output_path, batch_id)
 
-    writer = (
-        per_event.writeStream.outputMode("update")
-        .foreachBatch(add_new_events)
-        .option("checkpointLocation", checkpoint_path)
-    )
-    return with_trigger(writer, available_now, interval).start()
+    if dedup_horizon_hours is None:
+        stream = (
+            events.withColumn("_seen", F.current_timestamp())
+            .groupBy("output_id")
+            .agg(
+                F.min(F.struct("received_at", "scored_at", "model_id", "label", "prediction")).alias("_first"),
+                F.min("_seen").alias("_first_seen"),
+                F.max("_seen").alias("_last_seen"),
+            )
+        )
+
+        def add_new_events(batch: DataFrame, batch_id: int) -> None:
+            new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.*")
+            write_counts(new, batch_id)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(add_new_events)
+    else:
+        stream = events.withWatermark("received_at", f"{dedup_horizon_hours} hours").dropDuplicatesWithinWatermark(
+            ["output_id"]
+        )
+        writer = stream.writeStream.outputMode("append").foreachBatch(write_counts)
+    return with_trigger(writer.option("checkpointLocation", checkpoint_path), available_now, interval).start()
 
 
 def start_running_evaluation(

@@ -99,6 +99,19 @@ def test_daily_evaluation_stream_equals_batch(spark, log_landing, tmp_path):
     assert late > 0 and streamed.groupBy().sum("n").first()[0] < log.select("output_id").distinct().count()
 
 
+def test_bounded_daily_evaluation_equals_batch_for_resent_copies(spark, log_landing, tmp_path):
+    parts, landing, log = log_landing
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    _feed(
+        parts,
+        landing,
+        lambda: start_daily_evaluation(
+            spark, landing, log.schema, output, checkpoint, dedup_horizon_hours=120, max_files_per_trigger=1
+        ),
+    )
+    assert _rows(read_increments(spark, output, ["model_id", "day"])) == _rows(daily_evaluation(log))
+
+
 def test_running_evaluation_stream_equals_batch(spark, log_landing, tmp_path):
     parts, landing, log = log_landing
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
