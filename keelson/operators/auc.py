@@ -76,9 +76,10 @@ def _with_bucket(rows: DataFrame, group_by: Sequence[str], score: str, buckets,
     s = F.col(score)
     finite_score = F.when(_finite(s), s)
     n_rows = F.count(F.lit(1))
+    # The sketch's rank error (1 / 10,000) must stay well below the tail share.
     n_buckets = buckets(n_rows) if callable(buckets) else F.lit(int(buckets))
     ranges = rows.groupBy(*group_by).agg(
-        F.percentile_approx(finite_score, F.array(F.lit(tail), F.lit(1.0 - tail)), 1_000).alias("_q"),
+        F.percentile_approx(finite_score, F.array(F.lit(tail), F.lit(1.0 - tail)), 10_000).alias("_q"),
         F.min(finite_score).alias("_min"),
         F.max(finite_score).alias("_max"),
         n_buckets.cast("long").alias("_nb"),
