@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.codes import parse_code_list
+from keelson.operators.codes import parse_code_list, with_code_list
 from keelson.operators.columns import drop_columns, fill_missing, select_columns
 from keelson.operators.enrich import enrich_join
 from keelson.operators.features import (
@@ -129,6 +129,21 @@ def manifest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile(_manifest(spark, tables_dir), PASSENGER_COLUMNS)
 
 
+def deck_survival_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival rate per cabin deck letter and ticket class over labelled rows.
+
+    The deck is the letter from cabin parsing ('X' when the cabin is
+    missing), so this shows whether the code list carries signal beyond the
+    class. One aggregate; rows without a label or class are left out.
+    """
+    manifest = _manifest(spark, tables_dir)
+    labelled = with_code_list(eligible_rows(manifest, [LABEL_COLUMN, "Pclass"]))
+    return labelled.groupBy(F.col("Char").alias("deck"), "Pclass").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col(LABEL_COLUMN).cast("double")).alias("survival_rate"),
+    )
+
+
 def duplicate_passenger_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys held by several rows, with how many distinct versions they have."""
     return duplicate_keys(_manifest(spark, tables_dir), "PassengerId")
@@ -245,3 +260,14 @@ FROM versions
 GROUP BY PassengerId
 HAVING sum(copies) >= 2
 """
+
+DECK_SURVIVAL_RATES_SQL = """
+SELECT Char AS deck, Pclass, count(*) AS n, avg(CAST(Survived AS DOUBLE)) AS survival_rate
+FROM (
+  SELECT Survived, Pclass,
+         CASE WHEN c IS NULL THEN 'X' ELSE substr(split_part(c, ' ', 1), 1, 1) END AS Char
+  FROM (SELECT Survived, Pclass, nullif(trim(Cabin, ' '), '') AS c FROM manifest
+        WHERE Survived IS NOT NULL AND Pclass IS NOT NULL)
+)
+GROUP BY 1, 2
+"""

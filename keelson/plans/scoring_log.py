@@ -11,7 +11,7 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.auc import binned_roc_auc, exact_roc_auc
@@ -19,6 +19,7 @@ from keelson.functions.metrics import safe_ratio
 from keelson.operators.broadcast import bounded_broadcast
 from keelson.operators.metrics import (
     accuracy_ratios,
+    evaluate,
     confusion_counts,
     evaluation_by_group,
     evaluation_summary,
@@ -188,6 +189,38 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_model_quality(spark: SparkSession, tables_dir: str, baseline_days: int = 7) -> DataFrame:
+    """Per model and UTC day: rows, accuracy and hard AUC, against the model's first week.
+
+    ``baseline_accuracy`` is the model's accuracy over its first
+    ``baseline_days`` days in the log; ``below_baseline`` flags days whose
+    accuracy is lower. The day table is small (models x days), so the
+    baseline window over it is cheap; the log itself is read by one aggregate.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / F.lit(86400)).cast("int"))
+    daily = evaluate(
+        _log(spark, tables_dir).withColumn("day", day),
+        ("totalResults", "correct", "ratioCorrect", "roc_auc"),
+        group_by=["model_id", "day"],
+    )
+    first_day = F.min("day").over(Window.partitionBy("model_id"))
+    in_baseline = F.col("day") < F.date_add(first_day, baseline_days)
+    per_model = Window.partitionBy("model_id")
+    baseline = F.try_divide(
+        F.sum(F.when(in_baseline, F.col("correct"))).over(per_model).cast("double"),
+        F.sum(F.when(in_baseline, F.col("totalResults"))).over(per_model).cast("double"),
+    )
+    return daily.withColumn("baseline_accuracy", baseline).select(
+        "model_id",
+        "day",
+        F.col("totalResults").alias("n"),
+        F.col("ratioCorrect").alias("accuracy"),
+        "roc_auc",
+        "baseline_accuracy",
+        (F.col("ratioCorrect") < F.col("baseline_accuracy")).alias("below_baseline"),
+    )
+
+
 def daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model and UTC day of scored_at: rows, and the shares of label 1.0 and
     prediction 1.0 among rows where each is known, to spot drift."""
@@ -362,3 +395,30 @@ SELECT model_id, threshold, tp, fp, tn, fn,
        CAST(tp + tn AS DOUBLE) / NULLIF(tp + fp + tn + fn, 0) AS accuracy
 FROM cells
 """
+
+DAILY_MODEL_QUALITY_SQL = """
+WITH daily AS (
+  SELECT model_id, CAST(timezone('UTC', scored_at) AS DATE) AS day,
+         count(*) AS n,
+         count(*) FILTER (WHERE prediction = label) AS correct,
+         count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0) AS tp,
+         count(*) FILTER (WHERE label = 0.0 AND prediction = 0.0) AS tn,
+         count(*) FILTER (WHERE label = 0.0 AND prediction = 1.0) AS fp,
+         count(*) FILTER (WHERE label = 1.0 AND prediction = 0.0) AS fn
+  FROM model_outputs
+  GROUP BY 1, 2
+), marked AS (
+  SELECT *, day < min(day) OVER (PARTITION BY model_id) + INTERVAL 7 DAY AS in_baseline FROM daily
+), with_baseline AS (
+  SELECT *,
+         CAST(sum(CASE WHEN in_baseline THEN correct END) OVER (PARTITION BY model_id) AS DOUBLE)
+           / NULLIF(sum(CASE WHEN in_baseline THEN n END) OVER (PARTITION BY model_id), 0) AS baseline_accuracy
+  FROM marked
+)
+SELECT model_id, day, n,
+       CAST(correct AS DOUBLE) / NULLIF(n, 0) AS accuracy,
+       (CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) + CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0)) / 2.0 AS roc_auc,
+       baseline_accuracy,
+       CAST(correct AS DOUBLE) / NULLIF(n, 0) < baseline_accuracy AS below_baseline
+FROM with_baseline
+"""

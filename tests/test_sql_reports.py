@@ -32,6 +32,8 @@ CASES = [
     (sl.logistic_calibration, sl.LOGISTIC_CALIBRATION_SQL),
     (sl.daily_rates, sl.DAILY_RATES_SQL),
     (sl.threshold_sweep, sl.THRESHOLD_SWEEP_SQL),
+    (sl.daily_model_quality, sl.DAILY_MODEL_QUALITY_SQL),
+    (mr.deck_survival_rates, mr.DECK_SURVIVAL_RATES_SQL),
     (mr.cabin_input, mr.CABIN_INPUT_SQL),
     (mr.modelling_columns, mr.MODELLING_COLUMNS_SQL),
     (mr.indicator_columns, mr.INDICATOR_COLUMNS_SQL),
