@@ -48,3 +48,27 @@ def test_rows_with_the_same_features_get_the_same_margin(spark, sf001):
     per_vector = scored.groupBy(*PASSENGER_FEATURES.feature_columns()).agg(F.countDistinct("margin").alias("m"))
     assert per_vector.where("m > 1").count() == 0
     assert scored.where(F.col("PassengerId").isNull()).count() == 0
+
+
+def test_utc_days_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from keelson.plans.scoring_log import daily_model_quality, daily_rates
+    from keelson.plans.tables import read_table
+    from keelson.streaming.evaluation import daily_evaluation
+
+    def snapshot():
+        log = read_table(spark, sf001, "model_outputs")
+        return (
+            sorted(map(tuple, daily_rates(spark, sf001).collect()), key=repr),
+            sorted(map(tuple, daily_evaluation(log).collect()), key=repr),
+            sorted(map(tuple, daily_model_quality(spark, sf001).collect()), key=repr),
+        )
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        elsewhere = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == elsewhere
