@@ -71,17 +71,21 @@ def parse_passenger_lines(
     fields: tuple[tuple[str, T.DataType], ...] = PASSENGER_FIELDS,
     header: str = PASSENGER_HEADER,
     keep: tuple[str, ...] = ("file_name",),
+    line_number_col: str | None = None,
 ) -> DataFrame:
     """Parse CSV text lines into typed columns plus a ``bad_columns`` array.
 
     ``lines`` holds one text line per row in ``line_col``. Header and blank
-    lines are removed. The result has the ``keep`` columns, the original line
+    lines are removed; when the lines carry their 1-based position in their
+    file (``line_number_col``, as a table of landed lines does), line 1 of
+    every file is removed whatever it holds. The result has the ``keep`` columns, the original line
     as ``line``, the declared columns typed under the strict rules (failing
     fields null) and ``bad_columns``, the names of the non-empty fields that
     failed their type, in schema order.
     """
     text = F.regexp_replace(F.col(line_col), "\r$", "")
-    data = lines.select(*keep, text.alias("line")).where(
+    data_lines = lines if line_number_col is None else lines.where(F.col(line_number_col) != F.lit(1))
+    data = data_lines.select(*keep, text.alias("line")).where(
         ~F.col("line").rlike(r"^[ \t]*$") & (F.col("line") != F.lit(header))
     )
     # The parse is one generator output, so filters on its fields (the
