@@ -19,6 +19,7 @@ Sub-packages:
     operators  DataFrame operators (features, labels, splits, metrics, AUC, models)
     plans      composed jobs, model presets and table-level reports
     streaming  Structured Streaming ingestion, scoring and evaluation
+    cli        spark-submit entry point of the survival jobs
 """
 
 __version__ = "0.1.0"
