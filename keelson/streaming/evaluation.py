@@ -56,9 +56,10 @@ def _on_time(events: DataFrame, lateness_hours: int) -> DataFrame:
     return events.where(F.col("received_at") <= limit)
 
 
-def _daily_counts(events: DataFrame, day: F.Column) -> DataFrame:
+def _daily_counts(events: DataFrame) -> DataFrame:
+    """Per model and UTC day of scored_at: events, correct ones and the four cells."""
     y, p = F.col("label"), F.col("prediction")
-    grouped = events.groupBy("model_id", day.alias("_period"))
+    grouped = events.groupBy("model_id", _utc_day(F.col("scored_at")).alias("day"))
     return grouped.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(p == y).alias("correct"),
@@ -80,8 +81,7 @@ def daily_evaluation(events: DataFrame, lateness_hours: int = 24) -> DataFrame:
         .agg(F.min(F.struct("received_at", "scored_at", "model_id", "label", "prediction")).alias("_e"))
         .select("_e.*")
     )
-    counts = _daily_counts(_on_time(first, lateness_hours), _utc_day(F.col("scored_at")))
-    return counts.select("model_id", F.col("_period").alias("day"), *DAILY_OUTPUTS)
+    return _daily_counts(_on_time(first, lateness_hours))
 
 
 def start_daily_evaluation(
@@ -114,8 +114,7 @@ def start_daily_evaluation(
     events = reader.parquet(source_path)
 
     def write_counts(first_copies: DataFrame, batch_id: int) -> None:
-        counts = _daily_counts(_on_time(first_copies, lateness_hours), _utc_day(F.col("scored_at")))
-        write_batch(counts.select("model_id", F.col("_period").alias("day"), *DAILY_OUTPUTS), output_path, batch_id)
+        write_batch(_daily_counts(_on_time(first_copies, lateness_hours)), output_path, batch_id)
 
     if dedup_horizon_hours is None:
         stream = (
