@@ -101,3 +101,22 @@ def test_svm_training_predictions_are_consistent(spark, sf001):
         F.count_if(F.col("label") == 0).alias("neg"),
     ).first()
     assert (cells.tp / cells.pos + cells.tn / cells.neg) / 2 >= 0.65
+
+
+def test_logistic_probabilities_are_open_interval(spark, sf001):
+    from keelson.plans.model_reports import logistic_test_predictions
+
+    df = logistic_test_predictions(spark, sf001)
+    bounds = df.agg(F.min("probability").alias("lo"), F.max("probability").alias("hi")).first()
+    assert 0.0 < bounds.lo <= bounds.hi < 1.0
+    assert df.where((F.col("probability") > 0.4) != (F.col("prediction") == 1.0)).count() == 0
+
+
+def test_compare_presets_uses_the_same_test_rows(spark, sf001):
+    from keelson.plans.model_reports import compare_presets
+
+    rows = {r.model: r for r in compare_presets(spark, sf001).collect()}
+    assert set(rows) == {"svm", "logistic"}
+    assert rows["svm"].test_rows == rows["logistic"].test_rows > 0
+    assert rows["svm"].roc_auc >= 0.65
+    assert 0 <= rows["logistic"].n_nonzero_coefficients <= 10
