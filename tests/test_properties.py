@@ -51,3 +51,25 @@ def test_hash_sides_are_disjoint_complete_and_partition_free(spark, keys, partit
     assert one == many
     assert len(one) == sum(1 for k in keys if k is not None)
     assert all(side in ("train", "test") for _, side in one)
+
+
+def _cabin_parts(value):
+    """Plain-Python form of the code-list rule."""
+    cleaned = None if value is None else value.strip(" ")
+    if not cleaned:
+        return ("X", "-1", 0)
+    first = cleaned.split(" ")[0]
+    return (first[:1], first[1:], len(cleaned.split(" ")))
+
+
+CODES = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ABCFG0123456789 ")), max_size=14))
+
+
+@SETTINGS
+@given(st.lists(CODES, min_size=1, max_size=40))
+def test_code_list_parts_match_plain_python(spark, codes):
+    from keelson.operators.codes import parse_code_list
+
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "PassengerId long, Cabin string")
+    got = {r.PassengerId: (r.Char, r.CharRest, r.Cabins) for r in parse_code_list(df).collect()}
+    assert got == {i: _cabin_parts(c) for i, c in enumerate(codes)}
