@@ -73,3 +73,38 @@ def test_code_list_parts_match_plain_python(spark, codes):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "PassengerId long, Cabin string")
     got = {r.PassengerId: (r.Char, r.CharRest, r.Cabins) for r in parse_code_list(df).collect()}
     assert got == {i: _cabin_parts(c) for i, c in enumerate(codes)}
+
+
+NUMERIC_TEXT = st.text(alphabet=st.sampled_from(list("0123456789+-. eE")), min_size=1, max_size=22)
+
+
+@SETTINGS
+@given(st.lists(NUMERIC_TEXT, min_size=1, max_size=40))
+def test_strict_casts_follow_the_text_rules(spark, texts):
+    import re
+
+    from pyspark.sql import types as T
+
+    from keelson.functions.casts import strict_cast
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    rows = df.select(
+        "i",
+        strict_cast(F.col("t"), T.IntegerType()).alias("as_int"),
+        strict_cast(F.col("t"), T.LongType()).alias("as_long"),
+        strict_cast(F.col("t"), T.DoubleType()).alias("as_double"),
+    ).collect()
+    integer = re.compile(r"^[+-]?[0-9]+$")
+    decimal = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
+
+    def fits(text, bits):
+        if not integer.match(text):
+            return None
+        value = int(text)
+        return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+    for r in rows:
+        text = texts[r.i]
+        assert r.as_int == fits(text, 32)
+        assert r.as_long == fits(text, 64)
+        assert r.as_double == (float(text) if decimal.match(text) else None)
