@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from keelson.llm.words import mix, slices, word_hashes
 
 SIMILARITY = 0.8
-WALKS, SAMPLES, PLACES = 3, 6, 4
+STRIDES, WALKS, SAMPLES, PLACES = 2, 2, 8, 5
 ITEMS_PER_PASS = 5000
 
 
@@ -45,6 +45,8 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, seed: int) -> np
 
 def distances(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """Fewest word edits that turn the item into some part of each region (regions x words)."""
+    if not len(regions):
+        return np.zeros(0, np.int64)
     width = np.arange(regions.shape[1] + 1)
     row = np.zeros((len(regions), len(width)), np.int64)
     for k, word in enumerate(item, 1):
@@ -64,7 +66,7 @@ class ItemIndex:
         self.classes: list[tuple[int, int, np.ndarray, np.ndarray]] = []
         sizes = np.array([len(w).bit_length() - 1 for _, w in self.items], np.int64)
         for k in np.unique(sizes):
-            stride = max(1, (1 << int(k)) // 4)
+            stride = max(1, (1 << int(k)) // STRIDES)
             size = (1 << int(k)) - stride + 1
             keys, owners = [], []
             for owner in np.flatnonzero(sizes == k):
@@ -109,7 +111,8 @@ class ItemIndex:
                     place = block[:, 2:] - most + np.arange(len(item) + 2 * most)
                     inside = (place >= at[block[:, 1]][:, None]) & (place < at[block[:, 1] + 1][:, None])
                     regions = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(0))
-                    for (_, text, _), edits in zip(block, distances(item, regions), strict=True):
+                    enough = np.isin(regions, item).sum(axis=1) >= len(item) - most
+                    for (_, text, _), edits in zip(block[enough], distances(item, regions[enough]), strict=True):
                         if edits <= most:
                             key = int(text), int(number)
                             best[key] = min(int(edits), best.get(key, most))

@@ -38,7 +38,7 @@ class WordTokenizer:
         if len(self.words) + len(words) > self.most_words:
             self.words, self.parts = {}, {"": b""}
         split = {word: (m[1].lower(), m[2]) if (m := _LETTERS_THEN_SIGNS.fullmatch(word)) else (word, "") for word in words}
-        new = list({part for pair in split.values() for part in pair} - self.parts.keys())
+        new = list({part for pair in split.values() for part in pair}.difference(self.parts))
         self.parts.update(zip(new, self._bytes(new), strict=True))
         self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
 
@@ -50,9 +50,9 @@ class WordTokenizer:
                 out += self._bytes([text])
                 continue
             words = text.split()
-            if new := set(words) - self.words.keys():
+            if new := set(words).difference(self.words):
                 self._learn(new)
-                new = set(words) - self.words.keys()
+                new = set(words).difference(self.words)
             if new:
                 self._learn(set(words))
             out.append(b"".join(map(self.words.__getitem__, words)))
