@@ -14,47 +14,53 @@ _NOT_SPACE_FOR_ALL = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 
 
 class WordTokenizer:
-    """Encodes texts word by word, for tokenizers that split at white space and drop it.
+    """Encodes texts word by word, for tokenizers that lower-case and take each run of letters by itself.
 
-    The ids equal those of encoding the whole text, since such a tokenizer never looks past a
-    space. Ids are kept for at most ``most_words`` words; when that many are known, the memory
-    starts afresh.
+    The ids equal those of encoding the whole text, since such a tokenizer drops white space and
+    never looks past the end of a run. The ids of up to ``2 * most_words`` words are remembered;
+    words not met for a while are forgotten first.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 300_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {"": b""}
+        letters = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        self.symbols = str.maketrans({x: self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters})
 
-    def _bytes(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in encoded]
+    def _bytes(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """A plain word with signs behind it is the lower-case word and the signs, each on its own."""
-        if len(self.words) + len(words) > self.most_words:
-            self.words, self.parts = {}, {"": b""}
-        split = {word: (m[1].lower(), m[2]) if (m := _LETTERS_THEN_SIGNS.fullmatch(word)) else (word, "") for word in words}
-        new = list({part for pair in split.values() for part in pair}.difference(self.parts))
-        self.parts.update(zip(new, self._bytes(new), strict=True))
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
+    def _ids(self, word: str) -> bytes:
+        """Letters with signs behind them go to the model directly, any other word through the whole tokenizer."""
+        split = _LETTERS_THEN_SIGNS.fullmatch(word)
+        if not split:
+            return self._bytes(word)
+        letters, signs = split.groups()
+        if signs not in self.signs:
+            if len(self.signs) > self.most_words:
+                self.signs = {"": b""}
+            self.signs[signs] = self._bytes(signs)
+        found = self.model.tokenize(letters.lower().translate(self.symbols))
+        return b"".join([x.id.to_bytes(self.dtype.itemsize, "little") for x in found]) + self.signs[signs]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned integers of type ``dtype``."""
         out: list[bytes] = []
         for text in texts:
             if any(x in text for x in _NOT_SPACE_FOR_ALL):
-                out += self._bytes([text])
+                out.append(self._bytes(text))
                 continue
+            if len(self.words) > self.most_words:
+                self.words, self.older = {}, self.words
             words = text.split()
-            if new := set(words).difference(self.words):
-                self._learn(new)
-                new = set(words).difference(self.words)
-            if new:
-                self._learn(set(words))
+            for word in set(words).difference(self.words):
+                self.words[word] = self.older.get(word) or self._ids(word)
             out.append(b"".join(map(self.words.__getitem__, words)))
         return out
 
