@@ -40,17 +40,25 @@ class JobResult:
     metrics: DataFrame
 
 
-def classification_job(spark: SparkSession, csv_path: str, classifier: pipeline.Classifier) -> JobResult:
+# What the ten model features, the label and the split are made from.
+MODEL_COLUMNS = ("PassengerId", "Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Embarked")
+
+
+def classification_job(
+    spark: SparkSession, csv_path: str, classifier: pipeline.Classifier, columns: tuple[str, ...] = ()
+) -> JobResult:
     """Read the CSV files, run any classifier and evaluate its predictions.
 
     The classifier receives the passenger rows with a key, with the cabin
     code list parsed in place (Char, CharRest, Cabins), and returns rows with
-    ``label`` and ``prediction``. The evaluation record and the hard-prediction
+    ``label`` and ``prediction``. With ``columns``, it receives those columns of the files only,
+    and no others are cached. The evaluation record and the hard-prediction
     AUC are computed in one pass and logged. Raises ``FileNotFoundError`` when
     ``csv_path`` does not exist.
     """
     raw = read_passenger_csv(spark, csv_path, on_malformed="drop")
-    rows = with_code_list(pipeline.eligible_rows(raw, ["PassengerId"])).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = pipeline.eligible_rows(raw, ["PassengerId"])
+    rows = (keyed.select(*columns) if columns else with_code_list(keyed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         predicted = classifier(rows)
         report = summary_with_auc(predicted)
@@ -64,7 +72,7 @@ def classification_job(spark: SparkSession, csv_path: str, classifier: pipeline.
 
 def survival_job(spark: SparkSession, csv_path: str, preset: Preset = SVM_PRESET) -> DataFrame:
     """Train and evaluate ``preset`` on the passenger CSV files at ``csv_path``."""
-    return classification_job(spark, csv_path, pipeline.preset_classifier(preset)).metrics
+    return classification_job(spark, csv_path, pipeline.preset_classifier(preset), MODEL_COLUMNS).metrics
 
 
 def survival_svm_job(spark: SparkSession, csv_path: str) -> DataFrame:

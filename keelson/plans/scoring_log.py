@@ -192,6 +192,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_model_quality(spark: SparkSession, tables_dir: str, baseline_days: int = 7) -> DataFrame:
     """Per model and UTC day: rows, accuracy and hard AUC, against the model's first week.
 
+    Only rows with both a label and a prediction count, since the others can't be right or wrong.
     ``baseline_accuracy`` is the model's accuracy over its first
     ``baseline_days`` days in the log; ``below_baseline`` flags days whose
     accuracy is lower. The day table is small (models x days), so the
@@ -199,7 +200,7 @@ def daily_model_quality(spark: SparkSession, tables_dir: str, baseline_days: int
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / F.lit(86400)).cast("int"))
     daily = evaluate(
-        _log(spark, tables_dir).withColumn("day", day),
+        _log(spark, tables_dir).where("label IS NOT NULL AND prediction IS NOT NULL").withColumn("day", day),
         ("totalResults", "correct", "ratioCorrect", "roc_auc"),
         group_by=["model_id", "day"],
     )
@@ -406,6 +407,7 @@ WITH daily AS (
          count(*) FILTER (WHERE label = 0.0 AND prediction = 1.0) AS fp,
          count(*) FILTER (WHERE label = 1.0 AND prediction = 0.0) AS fn
   FROM model_outputs
+  WHERE label IS NOT NULL AND prediction IS NOT NULL
   GROUP BY 1, 2
 ), marked AS (
   SELECT *, day < min(day) OVER (PARTITION BY model_id) + INTERVAL 7 DAY AS in_baseline FROM daily

@@ -38,6 +38,10 @@ from keelson.schema import PASSENGER_FIELDS, PASSENGER_HEADER
 # quote inside a quoted field stands for one quote character.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# Options that make the CSV reader return whole lines: nothing separates or quotes fields, and
+# the first line of each file is skipped as its header.
+LINE_OPTIONS = {"header": "true", "sep": "\x01", "quote": "", "escape": "\x02", "comment": "", "maxCharsPerColumn": "-1"}
+
 _RAW = "_raw_"
 
 
@@ -49,11 +53,11 @@ def csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The text lines of the CSV files at ``path`` with the name of their file.
 
     Columns: ``file_name`` (base name of the file) and ``line`` (the text
-    without its line break). Large files are split across tasks. Raises
+    without its line break). The first line of every file is left out. Large files are split across tasks. Raises
     ``FileNotFoundError`` when ``path`` does not exist.
     """
     try:
-        text = spark.read.text(path)
+        text = spark.read.schema("value STRING").options(**LINE_OPTIONS).csv(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
             raise FileNotFoundError(f"File {path} does not exist") from error

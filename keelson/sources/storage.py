@@ -2,12 +2,15 @@
 
 On a cluster, every file a job writes must live on storage that all
 executors see. The session's ``spark.checkpoint.dir`` names such a folder;
-jobs that need scratch or output space take it from there and never fall back
-to a machine-local temporary directory.
+jobs that need scratch or output space take it from there. Only a session that
+runs on one machine, where every folder is shared, gets a new temporary one
+when it names none.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +19,16 @@ from pyspark.sql import SparkSession
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session names none.
+    When the session names none, a local session gets a new temporary folder as
+    its checkpoint folder; on a cluster this raises ``RuntimeError``.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         checkpoint = spark.sparkContext.getCheckpointDir()
         configured = checkpoint if checkpoint else None
+    if not configured and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared "

@@ -11,7 +11,7 @@ from keelson.streaming.csv_ingest import read_ingested, start_csv_ingest
 from keelson.streaming.evaluation import (
     daily_evaluation,
     read_changelog,
-    read_increments,
+    read_daily_evaluation,
     start_daily_evaluation,
     start_running_evaluation,
 )
@@ -22,7 +22,7 @@ __all__ = [
     "start_csv_ingest",
     "daily_evaluation",
     "read_changelog",
-    "read_increments",
+    "read_daily_evaluation",
     "start_daily_evaluation",
     "start_running_evaluation",
     "start_stream_scoring",

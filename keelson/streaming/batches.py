@@ -47,10 +47,3 @@ def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     )
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
-
-
-def read_increments(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The sum per key of the additive counts written by the batches."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
-    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.schema import PASSENGER_FIELDS
-from keelson.sources.passenger_csv import parse_passenger_lines, split_by_policy
+from keelson.sources.passenger_csv import LINE_OPTIONS, parse_passenger_lines, split_by_policy
 from keelson.streaming.batches import read_batches, with_trigger, write_batch
 
 
@@ -33,7 +33,7 @@ def start_csv_ingest(
     fields: tuple[tuple[str, T.DataType], ...] = PASSENGER_FIELDS,
 ) -> StreamingQuery:
     """Start ingesting the CSV files of ``landing_path``; returns the running query."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("csv").schema("value STRING").options(**LINE_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(landing_path).select(

@@ -1,27 +1,19 @@
 """Evaluation of a scoring log read as a stream.
 
-``start_daily_evaluation`` counts, per model and UTC day of ``scored_at``,
-the events that arrived on time. An event is an ``output_id``: its earliest
-received copy stands for it, and the event is late, and excluded, when that
-copy was received more than ``lateness_hours`` after it was scored; other
-copies never count. The stream keeps one state row per output_id (the
-earliest copy so far and the batch in which the id was first seen), so
-copies are caught however far apart they arrive, and among copies arriving in
-the same micro-batch the earliest received wins. Each micro-batch adds the
-daily counts of the ids it saw for the first time to an increment log; the
-result is the sum of the increments. That state grows with the number of
-distinct ids; ``dedup_horizon_hours`` bounds it with a watermark for logs
-whose repeated ids are re-sends arriving within that horizon. Use the
-RocksDB state store for large state.
+``start_daily_evaluation`` keeps a ledger of scoring events: each micro-batch
+appends its earliest received copy of every ``output_id``, without any stream
+state. ``read_daily_evaluation`` takes the earliest copy of each event over
+the whole ledger, leaves out events whose earliest copy was received more
+than ``lateness_hours`` after it was scored, and counts the rest per model
+and UTC day of ``scored_at``. The result equals :func:`daily_evaluation` in
+whatever order the log arrives.
 
 ``start_running_evaluation`` keeps running per-model totals over every row,
 however late, and re-emits a model's totals whenever its rows arrive; the
 state is one row per model. Its changelog holds the latest totals per model.
 
 Every micro-batch writes into its own folder named by batch id, overwritten
-if Spark replays the batch, so restarts neither lose nor repeat counts. The
-stream equals :func:`daily_evaluation` when the log arrives in order of
-receipt.
+if Spark replays the batch, so restarts neither lose nor repeat counts.
 """
 
 from __future__ import annotations
@@ -32,12 +24,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.operators.metrics import evaluation_by_group
-from keelson.streaming.batches import changelog_sink, read_changelog, read_increments, with_trigger, write_batch
+from keelson.streaming.batches import changelog_sink, read_batches, read_changelog, with_trigger, write_batch
 
 __all__ = [
     "daily_evaluation",
     "read_changelog",
-    "read_increments",
+    "read_daily_evaluation",
     "start_daily_evaluation",
     "start_running_evaluation",
     "DAILY_OUTPUTS",
@@ -70,18 +62,22 @@ def _daily_counts(events: DataFrame) -> DataFrame:
     )
 
 
+EVENT_FIELDS = ("received_at", "scored_at", "model_id", "label", "prediction")
+
+
+def first_copies(events: DataFrame) -> DataFrame:
+    """The earliest received copy of each ``output_id``, ties broken by the remaining fields."""
+    first = events.groupBy("output_id").agg(F.min(F.struct(*EVENT_FIELDS)).alias("_first"))
+    return first.select("output_id", "_first.*")
+
+
 def daily_evaluation(events: DataFrame, lateness_hours: int = 24) -> DataFrame:
     """Batch form of the daily evaluation, independent of arrival order.
 
     Each output_id is represented by its earliest received copy (ties broken
     by the remaining fields); the event is kept when that copy is on time.
     """
-    first = (
-        events.groupBy("output_id")
-        .agg(F.min(F.struct("received_at", "scored_at", "model_id", "label", "prediction")).alias("_e"))
-        .select("_e.*")
-    )
-    return _daily_counts(_on_time(first, lateness_hours))
+    return _daily_counts(_on_time(first_copies(events), lateness_hours))
 
 
 def start_daily_evaluation(
@@ -91,55 +87,30 @@ def start_daily_evaluation(
     output_path: str,
     checkpoint_path: str,
     *,
-    lateness_hours: int = 24,
-    dedup_horizon_hours: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the daily per-model evaluation of the log files at ``source_path``.
-
-    With ``dedup_horizon_hours`` None (the default) every distinct output_id
-    keeps a state row, and the earliest received copy stands for the event
-    however far apart its copies arrive. With a horizon, copies are dropped
-    with a watermark on ``received_at`` of that length and the state stays
-    bounded; this is exact when the copies of an id are re-sends of the same
-    event received within the horizon of each other, as in a log that
-    retries deliveries. Read the result with
-    ``read_increments(spark, output_path, ["model_id", "day"])``.
+    """Start keeping the ledger of scoring events of the log files at ``source_path``.
+
+    Read the result with ``read_daily_evaluation(spark, output_path)``.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = reader.parquet(source_path)
-
-    def write_counts(first_copies: DataFrame, batch_id: int) -> None:
-        write_batch(_daily_counts(_on_time(first_copies, lateness_hours)), output_path, batch_id)
-
-    if dedup_horizon_hours is None:
-        stream = (
-            events.withColumn("_seen", F.current_timestamp())
-            .groupBy("output_id")
-            .agg(
-                F.min(F.struct("received_at", "scored_at", "model_id", "label", "prediction")).alias("_first"),
-                F.min("_seen").alias("_first_seen"),
-                F.max("_seen").alias("_last_seen"),
-            )
-        )
-
-        def add_new_events(batch: DataFrame, batch_id: int) -> None:
-            new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.*")
-            write_counts(new, batch_id)
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(add_new_events)
-    else:
-        stream = events.withWatermark("received_at", f"{dedup_horizon_hours} hours").dropDuplicatesWithinWatermark(
-            ["output_id"]
-        )
-        writer = stream.writeStream.outputMode("append").foreachBatch(write_counts)
+
+    def add_to_ledger(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_copies(batch), output_path, batch_id)
+
+    writer = reader.parquet(source_path).writeStream.foreachBatch(add_to_ledger)
     return with_trigger(writer.option("checkpointLocation", checkpoint_path), available_now, interval).start()
 
 
+def read_daily_evaluation(spark: SparkSession, ledger_path: str, lateness_hours: int = 24) -> DataFrame:
+    """The daily evaluation of all events in the ledger so far."""
+    return daily_evaluation(read_batches(spark, ledger_path), lateness_hours)
+
+
 def start_running_evaluation(
     spark: SparkSession,
     source_path: str,

@@ -132,3 +132,12 @@ def test_command_line_job(spark, csv_folder, capsys):
     assert main([csv_folder, "--model", "svm"]) == 0
     assert "totalResults" in capsys.readouterr().out
     assert main([csv_folder + "/missing.csv"]) == 2
+
+
+def test_first_line_is_skipped_whatever_it_holds(spark, tmp_path):
+    """The rows are made up for this test."""
+    from keelson.sources.passenger_csv import csv_lines
+
+    lines = ['passengerid,survived', '1,0,3,"A ""B"" \\ C", male ,3', "# note", "  2,1,1"]
+    (tmp_path / "other.csv").write_text("\n".join(lines) + "\n")
+    assert [r.line for r in csv_lines(spark, str(tmp_path / "other.csv")).collect()] == lines[1:]

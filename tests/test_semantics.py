@@ -72,3 +72,16 @@ def test_utc_days_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert in_utc == elsewhere
+
+
+def test_unlabelled_rows_do_not_lower_daily_quality(spark, tmp_path):
+    import datetime
+
+    from keelson.plans.scoring_log import daily_model_quality
+
+    day = datetime.datetime(2026, 3, 2, 12)
+    rows = [(k, "svm_v1", k, y, 1.0, 0.5, day, day) for k, y in enumerate([1.0, 1.0, None, None])]
+    schema = "output_id long, model_id string, PassengerId long, label double, prediction double, raw_score double, scored_at timestamp, received_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/model_outputs.parquet")
+    found = daily_model_quality(spark, str(tmp_path)).first()
+    assert (found.n, found.accuracy, found.below_baseline) == (2, 1.0, False)

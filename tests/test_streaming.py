@@ -13,9 +13,9 @@ from keelson.plans.model_reports import logistic_scoring, supplied_model
 from keelson.plans.tables import read_table
 from keelson.schema import PASSENGER_HEADER
 from keelson.sources.passenger_csv import malformed_lines, read_passenger_csv
-from keelson.streaming.batches import read_batches, read_changelog, read_increments
+from keelson.streaming.batches import read_batches, read_changelog
 from keelson.streaming.csv_ingest import start_csv_ingest
-from keelson.streaming.evaluation import daily_evaluation, start_daily_evaluation, start_running_evaluation
+from keelson.streaming.evaluation import daily_evaluation, read_daily_evaluation, start_daily_evaluation, start_running_evaluation
 from keelson.streaming.scoring import start_stream_scoring
 
 
@@ -89,29 +89,17 @@ def _feed(parts, landing, start):
             _run(start())
 
 
-def test_daily_evaluation_stream_equals_batch(spark, log_landing, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4, 5), (5, 4, 3, 2, 1, 0), (3, 0, 5, 1, 4, 2)])
+def test_daily_evaluation_stream_equals_batch_in_any_order(spark, log_landing, tmp_path, order):
     parts, landing, log = log_landing
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
-    _feed(parts, landing, lambda: start_daily_evaluation(spark, landing, log.schema, output, checkpoint, max_files_per_trigger=1))
-    streamed = read_increments(spark, output, ["model_id", "day"])
+    _feed([parts[k] for k in order], landing, lambda: start_daily_evaluation(spark, landing, log.schema, output, checkpoint, max_files_per_trigger=1))
+    streamed = read_daily_evaluation(spark, output)
     assert _rows(streamed) == _rows(daily_evaluation(log))
     late = log.where("received_at > scored_at + INTERVAL 24 HOURS").count()
     assert late > 0 and streamed.groupBy().sum("n").first()[0] < log.select("output_id").distinct().count()
 
 
-def test_bounded_daily_evaluation_equals_batch_for_resent_copies(spark, log_landing, tmp_path):
-    parts, landing, log = log_landing
-    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
-    _feed(
-        parts,
-        landing,
-        lambda: start_daily_evaluation(
-            spark, landing, log.schema, output, checkpoint, dedup_horizon_hours=120, max_files_per_trigger=1
-        ),
-    )
-    assert _rows(read_increments(spark, output, ["model_id", "day"])) == _rows(daily_evaluation(log))
-
-
 def test_running_evaluation_stream_equals_batch(spark, log_landing, tmp_path):
     parts, landing, log = log_landing
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
