@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.operators.broadcast import bounded_broadcast
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def poisson_steps(rates: pd.Series) -> pd.Series:
     """Cumulative Poisson probabilities of 0, 1, 2, ... up to where the rest is negligible."""
 

@@ -107,7 +107,8 @@ def train_span_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, precision:
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [row for text in batch["text"] for row in _labelled(text)]
-            yield pd.DataFrame({"x": [[float(v) for v in x] for x, _ in rows], "y": [y for _, y in rows]})
+            if rows:
+                yield pd.DataFrame({"x": [[float(v) for v in x] for x, _ in rows], "y": [y for _, y in rows]})
 
     found = sample.mapInPandas(examples, "x array<double>, y int").toPandas()
     found = found.assign(x=found["x"].map(tuple)).sort_values(["x", "y"])

@@ -24,6 +24,8 @@ from keelson.llm.words import slices
 from keelson.sources.storage import fresh_work_dir
 
 TOKENS_PER_SHARD = 1 << 26
+KEYS = ("shard", "doc_id", "row", "n_tokens")
+KEYS_SCHEMA = "shard int, doc_id long, row long, n_tokens long"
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -52,6 +54,7 @@ def id_counts(tokens: DataFrame, dtype: np.dtype) -> DataFrame:
     """How often each id occurs in the corpus, counted within each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokenizer.cache_clear()  # the words it remembers take memory that later steps need
         total = np.zeros(0, np.int64)
         for batch in batches:
             for _, ids in slices(batch["ids"]):
@@ -108,8 +111,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     table.coalesce(1).write.parquet(f"{path}/codes")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a store with their decoded ``ids`` (little-endian unsigned 32-bit)."""
+def _decoder(spark: SparkSession, path: str):
+    """A function that turns batches of a store's rows into batches with their ``ids``."""
     found = spark.read.parquet(f"{path}/codes").collect()
     lengths = np.zeros(max((r.id for r in found), default=0) + 1, np.uint8)
     for r in found:
@@ -127,30 +130,31 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 starts = np.concatenate([8 * b + np.cumsum(x) - x for b, x in zip(bytes_before, bits, strict=False)])
                 counts = np.concatenate([np.minimum(huffman.BLOCK, n - huffman.BLOCK * np.arange(len(x))) for n, x in zip(sizes, bits, strict=True)])
                 ids = huffman.decode(np.frombuffer(b"".join(part.to_pylist()), np.uint8), starts, counts, table).astype("<u4")
-                ends = np.cumsum(sizes)
-                texts = [ids[e - n : e].tobytes() for e, n in zip(ends, sizes, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["shard"], batch["doc_id"], batch["row"], batch["n_tokens"], pa.array(texts, pa.binary())],
-                    ["shard", "doc_id", "row", "n_tokens", "ids"],
-                )
+                texts = [ids[e - n : e].tobytes() for e, n in zip(np.cumsum(sizes), sizes, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in KEYS), pa.array(texts, pa.binary())], [*KEYS, "ids"])
 
-    docs = spark.read.parquet(f"{path}/documents")
-    return docs.mapInArrow(decode, "shard int, doc_id long, row long, n_tokens long, ids binary")
+    return decode
 
 
-def document_index(documents: DataFrame) -> DataFrame:
-    """Per document of a store: ``start`` (ids before it), ``n_tokens`` and the CRC-32 of its ids.
+def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a store with their decoded ``ids`` (little-endian unsigned 32-bit)."""
+    return spark.read.parquet(f"{path}/documents").mapInArrow(_decoder(spark, path), f"{KEYS_SCHEMA}, ids binary")
+
+
+def document_index(spark: SparkSession, path: str) -> DataFrame:
+    """Per document of a store: ``start`` (ids before it), ``n_tokens`` and the CRC-32 of its decoded ids.
 
     Positions are summed within each shard, and over the table of shards, never over all rows
     in one task.
     """
+    decode = _decoder(spark, path)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in decode(batches):
             sums = pa.array([zlib.crc32(x.as_buffer()) for x in batch["ids"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("shard", "doc_id", "row", "n_tokens")), sums], ["shard", "doc_id", "row", "n_tokens", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in KEYS), sums], [*KEYS, "ids_crc32"])
 
-    found = stored(documents.mapInArrow(check, "shard int, doc_id long, row long, n_tokens long, ids_crc32 long"), "token-index")
+    found = stored(spark.read.parquet(f"{path}/documents").mapInArrow(check, f"{KEYS_SCHEMA}, ids_crc32 long"), "token-index")
     shards = found.groupBy("shard").agg(F.sum("n_tokens").alias("n")).withColumn("before", F.sum("n").over(Window.orderBy("shard")) - F.col("n"))
     within = Window.partitionBy("shard").orderBy("doc_id", "row")
     start = F.col("before") + F.sum("n_tokens").over(within) - F.col("n_tokens")
@@ -161,4 +165,4 @@ def token_round_trip(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     """Write ``docs`` as a new token store on shared storage and index what the files hold."""
     path = fresh_work_dir(docs.sparkSession, "token-store")
     write_token_store(docs, path, tokenizer_file, end_id)
-    return document_index(read_token_store(docs.sparkSession, path))
+    return document_index(docs.sparkSession, path)
