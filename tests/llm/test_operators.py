@@ -126,7 +126,7 @@ def test_url_rules_and_null_addresses(spark):
 
 def test_personal_data_spans(spark):
     """Addresses and numbers are made up for this test."""
-    text = "é a.b@mail.example.com 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +1 (555) 555-0100"
+    text = "é a.b@mail.example.com 10.0.0.256 10.0.0.25 or 4111 1111 1111 1111 +1 (555) 555-0100"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     found = {r.doc_id: [(s.kind, text[s.start : s.end]) for s in r.base_spans] for r in personal_data(docs).collect()}
     assert luhn("4111111111111111") and found[2] == found[3] == []
