@@ -8,17 +8,19 @@ rows cost no more than any other.
 ``exact_roc_auc`` then needs, for every distinct score, the number of
 negatives with a lower score in its group: a prefix sum in score order. A
 single window over a whole group would put that group into one task, so each
-group's score range is cut into contiguous, monotone buckets sized by the
-group's row count: a window runs inside each bucket, and a small table of
-bucket totals supplies the offsets from earlier buckets. Every branch reads
-the narrow (group, score, label) columns and pre-aggregates before its
-shuffle, so only two shuffles carry per-score data.
-
-``binned_roc_auc`` cuts each group's score range (between its approximate
-0.1% and 99.9% quantiles; scores beyond fall into the end bins) into at most
-``bins`` equal-width bins and integrates the ROC curve through the bin
-edges; rows in the same bin count as tied. It needs two narrow scans and no shuffle of
+group is cut into buckets at quantiles of its scores: a window runs inside
+each bucket, and a small table of bucket totals supplies the offsets from
+earlier buckets. Every branch reads the narrow (group, score, label) columns
+and pre-aggregates before its shuffle, so only two shuffles carry per-score
+data.
+
+``binned_roc_auc`` cuts each group at a fixed number of quantiles and counts
+rows in the same bin as tied. It needs two narrow scans and no shuffle of
 per-row data.
+
+Quantiles keep the buckets even whatever the distribution of the scores. A
+score that equals a quantile has a bucket to itself, so a value that many rows
+share never hides the order of the scores around it.
 """
 
 from __future__ import annotations
@@ -31,22 +33,28 @@ from pyspark.sql import functions as F
 from keelson.operators.broadcast import bounded_broadcast
 
 _INF = float("inf")
+#: More quantiles than this would make the sketches of the scores large.
+MOST_CUTS = 10_000
+#: Quantiles of all groups together that may be broadcast.
+MOST_BROADCAST_CUTS = 2_000_000
 
 
-def _finite(score: Column) -> Column:
-    return ~F.isnan(score) & (score != F.lit(_INF)) & (score != F.lit(-_INF))
-
+def _bucket(score: Column, cuts: Column, n_cuts: int) -> Column:
+    """Monotone bucket number of a score among ascending ``cuts``, by binary search.
 
-def _bucket(score: Column, lo: Column, hi: Column, n: Column) -> Column:
-    """Monotone bucket number in [0, n-1] for a score within [lo, hi]."""
-    scaled = F.floor((score - lo) / (hi - lo) * n)
-    inside = F.least(F.greatest(scaled, F.lit(0)), n - F.lit(1))
+    Scores equal to a cut, and infinite and NaN ones, have buckets of their own.
+    """
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(n_cuts.bit_length()))))
+    below = F.aggregate(
+        steps, F.lit(0), lambda found, step: found + F.when(F.get(cuts, found + step - 1) < score, step).otherwise(0)
+    )
+    equal = F.exists(F.slice(cuts, below + 1, F.lit(1)), lambda cut: cut == score)
     return (
-        F.when(score == F.lit(-_INF), F.lit(0))
-        .when(~_finite(score), n - F.lit(1))
-        .when(hi > lo, inside)
-        .otherwise(F.lit(0))
-        .cast("long")
+        F.when(score == F.lit(-_INF), F.lit(-1))
+        .when(F.isnan(score), F.lit(2 * n_cuts + 3))
+        .when(score == F.lit(_INF), F.lit(2 * n_cuts + 2))
+        .when(F.coalesce(equal, F.lit(False)), 2 * below + 1)
+        .otherwise(2 * below)
     )
 
 
@@ -62,37 +70,22 @@ def _finish(contrib: DataFrame, group_by: Sequence[str], output: str) -> DataFra
     return totals.select(*group_by, auc.alias(output))
 
 
-def _with_bucket(rows: DataFrame, group_by: Sequence[str], score: str, buckets, tail: float = 0.001) -> DataFrame:
-    """Attach a monotone bucket number computed from each group's score range.
+def _with_bucket(rows: DataFrame, group_by: Sequence[str], score: str, n_cuts: int) -> DataFrame:
+    """Attach a bucket number, from ``n_cuts`` approximate quantiles of each group's finite scores.
 
-    The range runs between the group's approximate ``tail`` and ``1 - tail``
-    quantiles of the finite scores (a sketch aggregate, merged across tasks),
-    so a few extreme scores cannot squeeze the bulk into one bucket; scores
-    outside it fall into the end buckets. ``buckets`` is a fixed count, or a
-    function of the group's row count. The range table has one row per group
-    and is broadcast after a size check, so the rows are never shuffled by
-    group (a group may hold most rows).
+    The quantiles come from a sketch aggregate that is merged across tasks.
+    Their table has one row per group and is broadcast after a size check, so
+    the rows are not shuffled by group (a group may hold most rows).
     """
+    if n_cuts < 1:
+        return rows.withColumn("_b", F.lit(0))
     s = F.col(score)
-    finite_score = F.when(_finite(s), s)
-    n_rows = F.count(F.lit(1))
-    # The sketch's rank error (1 / 10,000) must stay well below the tail share.
-    n_buckets = buckets(n_rows) if callable(buckets) else F.lit(int(buckets))
-    ranges = rows.groupBy(*group_by).agg(
-        F.percentile_approx(finite_score, F.array(F.lit(tail), F.lit(1.0 - tail)), 10_000).alias("_q"),
-        F.min(finite_score).alias("_min"),
-        F.max(finite_score).alias("_max"),
-        n_buckets.cast("long").alias("_nb"),
-    )
-    ranges = ranges.select(
-        *group_by,
-        F.coalesce(F.col("_q")[0], F.col("_min")).alias("_lo"),
-        F.coalesce(F.col("_q")[1], F.col("_max")).alias("_hi"),
-        "_nb",
-    )
-    return rows.join(bounded_broadcast(ranges), list(group_by)).withColumn(
-        "_b", _bucket(s, F.col("_lo"), F.col("_hi"), F.col("_nb"))
-    )
+    finite = F.when(~F.isnan(s) & (F.abs(s) != F.lit(_INF)), s)
+    shares = F.array(*(F.lit(k / (n_cuts + 1)) for k in range(1, n_cuts + 1)))
+    # The sketch's rank error must stay well below a bucket's share of the rows.
+    cuts = rows.groupBy(*group_by).agg(F.percentile_approx(finite, shares, max(10_000, 20 * n_cuts)).alias("_cuts"))
+    cuts = bounded_broadcast(cuts, max(1, MOST_BROADCAST_CUTS // n_cuts))
+    return rows.join(cuts, list(group_by)).withColumn("_b", _bucket(s, F.col("_cuts"), n_cuts)).drop("_cuts")
 
 
 def exact_roc_auc(
@@ -107,17 +100,14 @@ def exact_roc_auc(
 
     Rows with a null score or label are ignored; label 1.0 is positive and
     0.0 negative. The result is null for a group with only one class.
-    ``rows_per_bucket`` sets how many rows of a group share one bucket
-    (one window partition) when scores spread evenly over their range.
+    ``rows_per_bucket`` sets about how many rows of the largest group share one
+    bucket (one window partition), as long as that takes at most ``MOST_CUTS`` cuts.
     """
     g = list(group_by)
     y = F.col(label)
-    rows = _labelled(df, score, label)
-
-    def per_rows(n_rows):
-        return F.greatest(F.lit(1), F.ceil(n_rows / F.lit(rows_per_bucket)))
-
-    bucketed = _with_bucket(rows, g, score, per_rows)
+    rows = _labelled(df, score, label).select(*g, score, label)
+    largest = rows.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    bucketed = _with_bucket(rows, g, score, min(MOST_CUTS, (largest - 1) // rows_per_bucket))
     per_score = bucketed.groupBy(*g, "_b", score).agg(
         F.count_if(y == 1.0).cast("double").alias("_pos"),
         F.count_if(y == 0.0).cast("double").alias("_neg"),
@@ -143,14 +133,16 @@ def binned_roc_auc(
     output: str = "roc_auc",
     bins: int = 1000,
 ) -> DataFrame:
-    """Approximate AUC per group from at most ``bins`` equal-width score bins.
+    """Approximate AUC per group from at most ``bins`` score thresholds.
 
-    Null exactly when the group has only one class, as for the exact AUC.
+    Each bin between two quantiles holds about ``2 / bins`` of the group's rows, which bounds
+    the error at about that share of the rarer rows' pairs. Null exactly when the group has
+    only one class, as for the exact AUC.
     """
     g = list(group_by)
     y = F.col(label)
     binned = (
-        _with_bucket(_labelled(df, score, label), g, score, bins)
+        _with_bucket(_labelled(df, score, label).select(*g, score, label), g, score, max(1, bins // 2 - 2))
         .groupBy(*g, "_b")
         .agg(
             F.count_if(y == 1.0).cast("double").alias("_pos"),

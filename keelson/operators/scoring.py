@@ -134,19 +134,23 @@ def score_all_models(
 ) -> DataFrame:
     """One row per input row and model: ``keep`` columns, model_id, score, prediction.
 
-    The models are expanded with ``inline`` over an array of per-model
-    structs, a generator inside the same stage; there is no join.
+    The models are rows of literals that ``inline`` attaches to every input row,
+    inside the same stage; their weights are columns then, so one margin
+    expression serves any number of models.
     """
     if not models:
         raise ValueError("no models to score")
-    per_model = F.array(
-        *[
-            F.struct(
-                F.lit(m.model_id).alias("model_id"),
-                m.score(term_columns).alias("score"),
-                m.prediction(term_columns).alias("prediction"),
-            )
-            for m in models
-        ]
-    )
-    return df.select(*keep, F.inline(per_model))
+    terms = list(dict.fromkeys(term for m in models for term, _ in m.coefficients))
+    names = ["_model_id", "_kind", "_threshold", "_intercept", *(f"_w{k}" for k in range(len(terms)))]
+    rows = []
+    for m in models:
+        weights = dict(m.coefficients)
+        values = [m.model_id, m.kind, float(m.threshold), float(m.intercept), *(float(weights.get(t, 0.0)) for t in terms)]
+        rows.append(F.struct(*(F.lit(value).alias(name) for value, name in zip(values, names))))
+    margin = F.col("_intercept")
+    for k, term in enumerate(terms):
+        margin = margin + F.col(term_columns.get(term, term)).cast("double") * F.col(f"_w{k}")
+    score = F.when(F.col("_kind") == "logistic", sigmoid(margin)).otherwise(margin)
+    scored = df.select("*", F.inline(F.array(*rows))).select(*keep, F.col("_model_id").alias("model_id"), score.alias("score"), "_threshold")
+    prediction = F.when(F.col("score") > F.col("_threshold"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return scored.select(*keep, "model_id", "score", prediction.alias("prediction"))

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from keelson.operators.auc import binned_roc_auc, exact_roc_auc
+from keelson.operators.auc import _with_bucket, binned_roc_auc, exact_roc_auc
 
 
 def pairwise_auc(rows):
@@ -101,3 +102,26 @@ def test_an_extreme_score_does_not_collapse_the_bins(spark):
     want = pairwise_auc([(s, y) for g, s, y in rows if g == "a"])
     assert exact["a"] == pytest.approx(want, rel=1e-12)
     assert abs(binned["a"] - want) <= 0.01 * want
+
+
+@pytest.mark.parametrize("shape", ["log-normal", "two peaks", "ties", "rare positives below a tie"])
+def test_uneven_scores_keep_the_bins_even(spark, shape):
+    rng = np.random.default_rng(7)
+    y = (rng.random(20_000) < 0.3).astype(float)
+    scores = {
+        "log-normal": np.exp(3 * (rng.normal(size=len(y)) + 0.5 * y)),
+        "two peaks": rng.normal(size=len(y)) * 1e-4 + 1e-4 * y + 100.0 * (rng.random(len(y)) < 0.5),
+        "ties": np.round(rng.normal(size=len(y)) + 0.5 * y),
+        "rare positives below a tie": np.where(rng.random(len(y)) < 0.5, 1.0, rng.random(len(y)) * 2),
+    }[shape]
+    if shape.startswith("rare"):
+        y = np.zeros(len(y))
+        y[:20], scores[:20] = 1.0, 0.999
+    order = np.sort(scores[y == 0])
+    wins = np.searchsorted(order, scores[y == 1], "left") + np.searchsorted(order, scores[y == 1], "right")
+    want = wins.sum() / 2 / len(order) / (y == 1).sum()
+    df = _frame(spark, [("a", float(s), float(v)) for s, v in zip(scores, y)])
+    assert exact_roc_auc(df, ["g"], "score", "label", rows_per_bucket=500).first().roc_auc == pytest.approx(want, rel=1e-9)
+    assert binned_roc_auc(df, ["g"], "score", "label").first().roc_auc == pytest.approx(want, rel=0.01)
+    distinct = _with_bucket(df, ["g"], "score", 39).groupBy("_b").agg(F.count_distinct("score").alias("n"))
+    assert distinct.agg(F.max("n")).first()[0] <= 3 * 500

@@ -7,7 +7,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from keelson.operators.auc import exact_roc_auc
 from keelson.plans import manifest_reports as mr
 from keelson.plans import model_reports as md
 from keelson.plans import scoring_log as sl
@@ -78,14 +81,24 @@ def test_fixed_model_evaluation_reads_the_table_once(spark, sf001, report):
     assert "HashAggregate" in plan[first_exchange:]
 
 
+def shuffles_raw_rows_by_model(plan: str) -> bool:
+    """Whether rows that no aggregate has reduced are shuffled by the model alone."""
+    lines = plan.splitlines()
+    for k, line in enumerate(lines):
+        if re.search(r"Exchange hashpartitioning\(model_id#\d+, \d+\)", line):
+            below = next(node for node in lines[k + 1 :] if "Project" not in node and "Sort" not in node)
+            if "Aggregate" not in below:
+                return True
+    return False
+
+
 def test_exact_auc_never_shuffles_rows_by_model_alone(spark, sf001):
-    df = sl.score_auc_by_model(spark, sf001)
-    plan = plan_text(df)
-    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
-    for exchange in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan):
-        keys = [k.strip() for k in exchange.split(",")[:-1]]
-        assert len(keys) >= 2 or keys[0].startswith("model_id")
+    log = spark.read.parquet(f"{sf001}/model_outputs.parquet")
+    plan = plan_text(exact_roc_auc(log, ["model_id"], "raw_score", "label", rows_per_bucket=1000))
+    assert "BroadcastHashJoin" in plan and not shuffles_raw_rows_by_model(plan)
     assert not any(node in plan for node in PYTHON_NODES)
+    ranked = log.withColumn("rank", F.rank().over(Window.partitionBy("model_id").orderBy("raw_score")))
+    assert shuffles_raw_rows_by_model(plan_text(ranked))
 
 
 def test_csv_parse_stays_in_the_jvm(spark, tmp_path):

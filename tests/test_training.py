@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from keelson.operators.features import assemble_features
+from keelson.operators.scoring import LinearModel, score_all_models, score_linear
 from keelson.operators.training import as_linear_model, fit_linear_classifier
-from keelson.plans import pipeline
+from keelson.plans import model_reports, pipeline
 from keelson.plans.presets import LOGISTIC_PRESET, PASSENGER_FEATURES, SVM_PRESET
 from keelson.plans.tables import read_table
 
@@ -120,3 +121,25 @@ def test_compare_presets_uses_the_same_test_rows(spark, sf001):
     assert rows["svm"].test_rows == rows["logistic"].test_rows > 0
     assert rows["svm"].roc_auc >= 0.65
     assert 0 <= rows["logistic"].n_nonzero_coefficients <= 10
+
+
+def test_a_thousand_models_score_like_each_alone(spark):
+    rng = np.random.default_rng(3)
+    kinds = {"svm": 0.0, "logistic": 0.4}
+    models = [
+        LinearModel(f"m{k}", kind, (("x", float(rng.normal())), ("y", float(rng.normal()))), float(rng.normal()), kinds[kind])
+        for k, kind in enumerate(list(kinds) * 500)
+    ]
+    df = spark.createDataFrame([(1, 0.5, 2.0), (2, -1.0, None)], "id long, x double, y double")
+    found = {(r.id, r.model_id): (r.score, r.prediction) for r in score_all_models(df, models, {}, keep=["id"]).collect()}
+    assert len(found) == 2000
+    for m in (models[0], models[1], models[-1]):
+        for r in score_linear(df, m, {}, score_col="score").collect():
+            assert found[r.id, m.model_id] == (r.score, r.prediction)
+
+
+@pytest.mark.parametrize("report", [model_reports.svm_training_report, model_reports.logistic_training_report], ids=lambda f: f.__name__)
+def test_training_reports_list_every_term_and_the_intercept_last(spark, sf0001, report):
+    found = report(spark, sf0001).collect()
+    assert [r.term for r in found] == [*model_reports.TERMS, "intercept"] and len(found) == 11
+    assert all(np.isfinite(r.coefficient) for r in found)
