@@ -48,8 +48,8 @@ def with_templates(pages: DataFrame, depth: int = 4, least_share: float = 0.02,
         part = F.get("_parts", F.lit(level))
         out = out.withColumn("_part", part)
         counts = out.where("_part IS NOT NULL").groupBy("host", "template", "_part").agg(F.count("*").alias("n"))
-        node = Window.partitionBy("host", "template")
-        literal = counts.withColumn("of", F.sum("n").over(node)).where((F.col("n") >= least_rows) & (F.col("n") >= least_share * F.col("of")))
+        nodes = bounded_broadcast(counts.groupBy("host", "template").agg(F.sum("n").alias("of")))
+        literal = counts.where(F.col("n") >= least_rows).join(nodes, ["host", "template"]).where(F.col("n") >= least_share * F.col("of"))
         literal = bounded_broadcast(literal.select("host", "template", "_part", F.lit(True).alias("_literal")))
         form = F.regexp_replace(F.regexp_replace("_part", r"\p{L}+", "a"), r"[0-9]+", "#")
         kept = F.when(F.col("_literal"), F.concat(F.lit("/"), "_part")).otherwise(F.concat(F.lit("/*"), form))
