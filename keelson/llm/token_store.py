@@ -34,37 +34,28 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     Whole texts are encoded without special tokens and ``end_id`` is appended; a null text
     counts as empty. ``row`` tells rows with the same ``doc_id`` apart. The tokenizer must be
     one that splits at white space and drops it.
+
+    Each task ends with a row of its own that has no ``ids`` but ``counts``, how often each id
+    occurred in the task, so that nobody needs to read the ids again to count them.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("ids", pa.binary()), ("counts", pa.map_(pa.int64(), pa.int64()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer.value)
         end = np.array([end_id], words.dtype).tobytes()
+        total = np.zeros(max(words.tokenizer.get_vocab_size(), end_id + 1), np.int64)
         for batch in batches:
             for first, texts in slices(batch["text"]):
                 ids = [x + end for x in words.encode([t or "" for t in texts.to_pylist()])]
+                total += np.bincount(np.frombuffer(b"".join(ids), words.dtype), minlength=len(total))
                 part = batch.slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], pa.array(ids, pa.binary())], ["doc_id", "row", "ids"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
-    return rows.mapInArrow(encode, "doc_id long, row long, ids binary")
-
-
-def id_counts(tokens: DataFrame, dtype: np.dtype) -> DataFrame:
-    """How often each id occurs in the corpus, counted within each task first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_tokenizer.cache_clear()  # the words it remembers take memory that later steps need
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for _, ids in slices(batch["ids"]):
-                found = np.bincount(np.frombuffer(b"".join(ids.to_pylist()), dtype), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], pa.array(ids, pa.binary()), pa.nulls(len(ids), schema.field("counts").type)], schema=schema)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+        yield pa.RecordBatch.from_pylist([{"counts": list(zip(used.tolist(), total[used].tolist(), strict=True))}], schema)
 
-    return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
+    return rows.mapInArrow(encode, "doc_id long, row long, ids binary, counts map<long, long>")
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, tokens_per_shard: int = TOKENS_PER_SHARD) -> None:
@@ -77,9 +68,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     vocabulary = word_tokenizer(Path(tokenizer_file).read_text(encoding="utf-8")).tokenizer.get_vocab_size()
     dtype = id_type(max(vocabulary, end_id + 1))
-    tokens = stored(tokenize(docs, tokenizer_file, end_id), "token-ids")
+    tokenized = stored(tokenize(docs, tokenizer_file, end_id), "token-ids")
+    tokens = tokenized.where("ids IS NOT NULL").drop("counts")
     counts = np.zeros(max(vocabulary, end_id + 1), np.int64)
-    for found in id_counts(tokens, dtype).collect():
+    for found in tokenized.select(F.explode("counts").alias("id", "n")).groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[found.id] = found.n
     lengths = huffman.code_lengths(counts)
     codes = huffman.canonical_codes(lengths)
@@ -89,6 +81,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     coding = spark.sparkContext.broadcast((codes, lengths))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokenizer.cache_clear()  # the words it remembers take memory that this step needs
         codes, lengths = coding.value
         for batch in batches:
             coded = [(np.frombuffer(ids.as_buffer(), dtype)) for ids in batch["ids"]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -13,6 +14,18 @@ _LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]
 _NOT_SPACE_FOR_ALL = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 
 
+class _Remembered(dict):
+    """Ids by word; a word asked for the first time is looked up with ``find`` and kept."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.find(word)
+        return found
+
+
 class WordTokenizer:
     """Encodes texts word by word, for tokenizers that lower-case and take each run of letters by itself.
 
@@ -27,9 +40,8 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.most_words = most_words
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.signs: dict[str, bytes] = {"": b""}
+        self.words, self.older = _Remembered(self._ids), {}
+        self.signs = _Remembered(self._bytes)
         letters = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
         self.symbols = str.maketrans({x: self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters})
 
@@ -37,17 +49,18 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _ids(self, word: str) -> bytes:
-        """Letters with signs behind them go to the model directly, any other word through the whole tokenizer."""
+        """Letters go to the model directly, signs behind them are looked up apart, any other word takes the whole tokenizer."""
+        known = self.older.get(word)
+        if known is not None:
+            return known
         split = _LETTERS_THEN_SIGNS.fullmatch(word)
         if not split:
             return self._bytes(word)
         letters, signs = split.groups()
-        if signs not in self.signs:
-            if len(self.signs) > self.most_words:
-                self.signs = {"": b""}
-            self.signs[signs] = self._bytes(signs)
-        found = self.model.tokenize(letters.lower().translate(self.symbols))
-        return b"".join([x.id.to_bytes(self.dtype.itemsize, "little") for x in found]) + self.signs[signs]
+        if signs or not letters.islower():
+            return self.words[letters.lower()] + (self.signs[signs] if signs else b"")
+        found = self.model.tokenize(letters.translate(self.symbols))
+        return b"".join([x.id.to_bytes(self.dtype.itemsize, "little") for x in found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned integers of type ``dtype``."""
@@ -57,11 +70,10 @@ class WordTokenizer:
                 out.append(self._bytes(text))
                 continue
             if len(self.words) > self.most_words:
-                self.words, self.older = {}, self.words
-            words = text.split()
-            for word in set(words).difference(self.words):
-                self.words[word] = self.older.get(word) or self._ids(word)
-            out.append(b"".join(map(self.words.__getitem__, words)))
+                self.words, self.older = _Remembered(self._ids), self.words
+            if len(self.signs) > self.most_words:
+                self.signs = _Remembered(self._bytes)
+            out.append(b"".join(map(self.words.__getitem__, text.split())))
         return out
 
 
