@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_SIGNS = string.punctuation.replace("'", "")  # an apostrophe belongs to the letters behind it
 _NOT_SPACE_FOR_ALL = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 
 
@@ -30,7 +30,7 @@ class WordTokenizer:
     """Encodes texts word by word, for tokenizers that lower-case and take each run of letters by itself.
 
     The ids equal those of encoding the whole text, since such a tokenizer drops white space and
-    never looks past the end of a run. The ids of up to ``2 * most_words`` words are remembered;
+    never looks past the end of a run. The ids of about ``3 * most_words`` words are remembered;
     words not met for a while are forgotten first.
     """
 
@@ -41,42 +41,58 @@ class WordTokenizer:
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.most_words = most_words
         self.words, self.older = _Remembered(self._ids), {}
-        self.signs = _Remembered(self._bytes)
-        letters = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        self.signs, self.others = _Remembered(self._bytes), _Remembered(self._other_ids)
+        letters = "abcdefghijklmnopqrstuvwxyzªµºßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
         self.symbols = str.maketrans({x: self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters})
 
     def _bytes(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _ids(self, word: str) -> bytes:
-        """Letters go to the model directly, signs behind them are looked up apart, any other word takes the whole tokenizer."""
+        """Ids of a lower-case Latin-1 word: letters go to the model directly, signs behind them are looked up apart."""
         known = self.older.get(word)
         if known is not None:
             return known
-        split = _LETTERS_THEN_SIGNS.fullmatch(word)
-        if not split:
+        letters = word.rstrip(_SIGNS)
+        if not letters.isalpha():
             return self._bytes(word)
-        letters, signs = split.groups()
-        if signs or not letters.islower():
-            return self.words[letters.lower()] + (self.signs[signs] if signs else b"")
+        if len(letters) < len(word):
+            return self.words[letters] + self.signs[word[len(letters) :]]
         found = self.model.tokenize(letters.translate(self.symbols))
         return b"".join([x.id.to_bytes(self.dtype.itemsize, "little") for x in found])
 
+    def _other_ids(self, word: str) -> bytes:
+        return self.words[word.lower()] if _is_latin(word) else self._bytes(word)
+
+    def _forget(self) -> None:
+        if len(self.words) > self.most_words:
+            self.words, self.older = _Remembered(self._ids), self.words
+        if len(self.signs) + len(self.others) > self.most_words:
+            self.signs, self.others = _Remembered(self._bytes), _Remembered(self._other_ids)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned integers of type ``dtype``."""
         out: list[bytes] = []
         for text in texts:
+            self._forget()
             if any(x in text for x in _NOT_SPACE_FOR_ALL):
                 out.append(self._bytes(text))
-                continue
-            if len(self.words) > self.most_words:
-                self.words, self.older = _Remembered(self._ids), self.words
-            if len(self.signs) > self.most_words:
-                self.signs = _Remembered(self._bytes)
-            out.append(b"".join(map(self.words.__getitem__, text.split())))
+            elif _is_latin(text):
+                out.append(b"".join(map(self.words.__getitem__, text.lower().split())))
+            else:
+                out.append(b"".join(map(self.others.__getitem__, text.split())))
         return out
 
 
+def _is_latin(text: str) -> bool:
+    """Whether all characters are in Latin-1, where no letter's lower case depends on what is beside it."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def id_type(vocabulary: int) -> np.dtype:
     """The smallest little-endian unsigned type that holds every id."""
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
