@@ -19,7 +19,13 @@ from keelson.operators.features import (
     indicator_table,
     sqrt_feature_table,
 )
-from keelson.operators.labels import LabelDictionary, index_label, with_label_index_from_counts
+from keelson.operators.labels import (
+    LabelDictionary,
+    index_label,
+    label_table,
+    with_label_index,
+    with_label_index_from_counts,
+)
 from keelson.operators.metrics import (
     accuracy_ratios,
     confusion_counts,
@@ -42,7 +48,6 @@ from keelson.operators.training import (
     as_linear_model,
     coefficient_report,
     fit_linear_classifier,
-    spread_for_training,
 )
 
 __all__ = [name for name in dir() if not name.startswith("_")]

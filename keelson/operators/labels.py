@@ -3,7 +3,8 @@
 The most frequent value gets index 0.0, the next 1.0 and so on; equal counts
 are ordered by the text of the value. Fitting runs one aggregation on the
 executors and brings only the (value, count) pairs to the driver, after
-checking that there are at most ``max_labels`` of them.
+checking that there are at most ``max_labels`` of them. :func:`label_table` and
+:func:`with_label_index` keep the dictionary as a table, for any number of values.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.operators.broadcast import bounded_broadcast
+
 
 @dataclass(frozen=True)
 class LabelDictionary:
@@ -113,3 +116,19 @@ def with_label_index_from_counts(
     )
     index = F.when(F.col(column).isNotNull(), (F.dense_rank().over(order) - 1).cast("double"))
     return with_totals.withColumn(label_name, index).drop("_class_total")
+
+
+def label_table(df: DataFrame, column: str, count_name: str = "n", label_name: str = "label") -> DataFrame:
+    """The dictionary of ``column`` as a table (value, count and label index), for any number of values."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(count_name))
+    return with_label_index_from_counts(counts, column, count_name, label_name)
+
+
+def with_label_index(df: DataFrame, column: str, output: str = "label") -> DataFrame:
+    """Add the label index of ``column``, null where the value is null.
+
+    The dictionary is joined as a table: broadcast while it is small, shuffled beyond that.
+    """
+    table = label_table(df, column, "_n", "_index").select(F.col(column).alias("_value"), "_index")
+    joined = df.drop(output).join(bounded_broadcast(table), F.col(column) == F.col("_value"), "left")
+    return joined.withColumn(output, F.col("_index")).drop("_value", "_index")

@@ -88,32 +88,25 @@ class LogisticParams:
         )
 
 
-def spread_for_training(train: DataFrame) -> DataFrame:
-    """``train`` spread round-robin over the session's default parallelism when it
-    has fewer partitions than that, so every iteration uses all cores; a large
-    input already has more partitions and is left as it is (no shuffle)."""
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        return train.repartition(parallelism)
-    return train
-
-
 def fit_linear_classifier(
     train: DataFrame,
     params: SvmParams | LogisticParams,
     features: str = "features",
     label: str = "label",
+    partitions: int | None = None,
 ) -> LinearSVCModel | LogisticRegressionModel:
     """Fit the estimator on the assembled training rows.
 
     Unless the caller has persisted ``train``, only the feature vector and
     label are persisted for the iterations (memory, spilling to disk); lost
     blocks are recomputed from the lineage. That cache is released when the
-    fit returns.
+    fit returns. ``partitions`` spreads those rows over that many tasks first;
+    without it they stay as the input is partitioned.
     """
     if train.storageLevel != StorageLevel.NONE:
         return params.estimator(features, label).fit(train)
-    narrow = spread_for_training(train.select(features, label)).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = train.select(features, label)
+    narrow = (narrow.repartition(partitions) if partitions else narrow).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return params.estimator(features, label).fit(narrow)
     finally:

@@ -21,7 +21,7 @@ from keelson.operators.features import (
     indicator_table,
     sqrt_feature_table,
 )
-from keelson.operators.labels import LabelDictionary
+from keelson.operators.labels import label_table, with_label_index
 from keelson.operators.preview import preview_rows
 from keelson.operators.quality import column_profile, duplicate_keys
 from keelson.operators.split import with_hash_side, with_random_side
@@ -102,14 +102,12 @@ def assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PassengerId, Survived and its label index, for every labelled row."""
     labelled = eligible_rows(_manifest(spark, tables_dir), [LABEL_COLUMN])
-    dictionary = LabelDictionary.fit(labelled, LABEL_COLUMN)
-    return labelled.select("PassengerId", LABEL_COLUMN, dictionary.index_column().alias("label"))
+    return with_label_index(labelled.select("PassengerId", LABEL_COLUMN), LABEL_COLUMN)
 
 
 def survival_label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each class value of Survived with its row count and label index."""
-    dictionary = LabelDictionary.fit(_manifest(spark, tables_dir), LABEL_COLUMN)
-    return dictionary.to_frame(spark)
+    return label_table(_manifest(spark, tables_dir), LABEL_COLUMN)
 
 
 def hash_split_sides(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from keelson.operators.training import (
     as_linear_model,
     fit_linear_classifier,
     log_coefficients,
-    spread_for_training,
 )
 from keelson.plans.presets import (
     LABEL_COLUMN,
@@ -97,7 +96,7 @@ def train_presets(prepared: Prepared, presets: Sequence[Preset]) -> list[LinearM
     """Fit several presets on the same training rows, assembled and persisted once."""
     spec = prepared.spec
     assembled = assemble_features(prepared.side("train"), spec.feature_columns())
-    narrow = spread_for_training(assembled.select("features", "label")).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = assembled.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = []
         for preset in presets:

@@ -173,15 +173,10 @@ def ingest_passenger_csv(
 ) -> tuple[str, str]:
     """Write the typed table and the quarantine of malformed lines as Parquet.
 
-    Every data line lands in exactly one of the two outputs. The parse is
-    persisted for the two writes so that the files are read once; it is
-    released afterwards.
+    Every data line lands in exactly one of the two outputs. Each output reads
+    and parses the files by itself, which costs less than keeping all lines.
     """
-    parsed = parse_passenger_lines(csv_lines(spark, path), fields=fields).persist()
-    try:
-        good, quarantine = split_by_policy(parsed, fields)
-        good.write.mode(mode).parquet(table_path)
-        quarantine.write.mode(mode).parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    good, quarantine = split_by_policy(parse_passenger_lines(csv_lines(spark, path), fields=fields), fields)
+    good.write.mode(mode).parquet(table_path)
+    quarantine.write.mode(mode).parquet(quarantine_path)
     return table_path, quarantine_path

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from keelson.operators.broadcast import bounded_broadcast
-from keelson.operators.training import spread_for_training
+from keelson.operators.training import fit_linear_classifier
 
 
 def _plan(df) -> str:
@@ -20,9 +20,19 @@ def test_small_table_is_broadcast_and_large_one_is_not(spark):
     assert unchanged is big
 
 
-def test_spread_only_when_fewer_partitions_than_cores(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 100, numPartitions=1)
-    assert spread_for_training(narrow).rdd.getNumPartitions() == parallelism
-    wide = spark.range(0, 100, numPartitions=parallelism + 2)
-    assert spread_for_training(wide) is wide
+class _CountsPartitions:
+    """Stands in for an estimator: "fits" the number of partitions of its training rows."""
+
+    def estimator(self, features, label):
+        return self
+
+    def fit(self, train):
+        return train.rdd.getNumPartitions()
+
+
+def test_training_rows_are_spread_only_on_request(spark):
+    rows = spark.range(100).selectExpr("id AS features", "id AS label")
+    for given in (1, 3, 40):
+        train = rows.repartition(given)
+        assert fit_linear_classifier(train, _CountsPartitions()) == given
+        assert fit_linear_classifier(train, _CountsPartitions(), partitions=5) == 5

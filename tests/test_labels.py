@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keelson.operators.labels import LabelDictionary, index_label
+from keelson.operators.labels import LabelDictionary, index_label, label_table, with_label_index
 
 
 def _frame(spark, values):
@@ -42,6 +42,14 @@ def test_too_many_labels_is_an_error(spark):
         LabelDictionary.fit(_frame(spark, list(range(20))), "Survived", max_labels=10)
 
 
+def test_any_number_of_labels_can_be_indexed(spark):
+    df = _frame(spark, [*range(1001), 7, None])
+    got = {r.Survived: r.label for r in with_label_index(df, "Survived").collect()}
+    by_text = sorted((v for v in range(1001) if v != 7), key=str)
+    assert got == {7: 0.0, None: None, **{v: k + 1.0 for k, v in enumerate(by_text)}}
+    assert label_table(df, "Survived").where("Survived = 7").first()[:] == (7, 2, 0.0)
+
+
 def test_label_index_from_counts_matches_dictionary(spark):
     from keelson.operators.labels import with_label_index_from_counts
 
