@@ -29,9 +29,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of similar documents only the one with the smallest ``doc_id`` stays."""
-    dropped = stored(similar_documents(docs).where("doc_id != class_id").select("doc_id"), "similar")
-    return docs.join(bounded_broadcast(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of similar documents only the first row stays.
+
+    Rows are told apart by their own number, so repeated rows, rows without ``doc_id`` and
+    different texts under one ``doc_id`` are judged one by one.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = stored(found.where("doc_id != class_id").select(F.col("doc_id").alias("_row")), "similar")
+    return numbered.join(bounded_broadcast(dropped), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
