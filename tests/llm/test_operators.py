@@ -8,12 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keelson.llm import huffman
-from keelson.llm.decontaminate import benchmark_matches
+from keelson.llm.decontaminate import ItemIndex, benchmark_matches
 from keelson.llm.exact_dedup import exact_duplicates
 from keelson.llm.jaccard import bands_and_rows, similar_documents
 from keelson.llm.language import learn_profiles, predict_language
@@ -23,6 +24,7 @@ from keelson.llm.preferences import format_preferences
 from keelson.llm.quality import quality_scores
 from keelson.llm.token_store import token_round_trip
 from keelson.llm.urls import judge_urls
+from keelson.llm.words import word_hashes
 
 WORDS = [f"w{k}" for k in range(400)]
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -94,6 +96,21 @@ def test_changed_benchmark_items_are_found(spark):
     assert found[50] == found[51] == found[52] == []
 
 
+@pytest.mark.parametrize("size", [5, 8, 16, 17, 31, 32])
+def test_items_with_all_allowed_edits_are_found(size):
+    """Words are replaced in the middle of equal parts of the item, or anywhere."""
+    edits, rng = size // 5, np.random.default_rng(size)
+    items, docs = [_text(1000 + k, size) for k in range(200)], []
+    for k, item in enumerate(items):
+        words = item.split()
+        for n, place in enumerate([size * (2 * e + 1) // (2 * edits) for e in range(edits)] if k % 2 else rng.choice(size, edits, replace=False)):
+            words[place] = f"new{n}"
+        docs.append(f"{_text(5000 + k)} {' '.join(words)} {_text(9000 + k)}")
+    index = ItemIndex(list(range(200)), items, 0.8, 0.99)
+    found = {(row, number) for row, number, _ in index.search(*word_hashes(pa.array(docs, pa.large_string())))}
+    assert sum((k, k) in found for k in range(200)) >= 0.98 * 200
+
+
 def test_held_out_language_and_quality(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     guess = predict_language(docs.where("doc_id % 5 = 0"), learn_profiles(docs.where("doc_id % 5 != 0")))
