@@ -2,7 +2,7 @@
 
 MinHash values are cut into bands; documents that agree in a whole band are candidates, and
 each candidate pair is verified on the full n-gram sets. Documents with equal sets are one node.
-A band's bucket is cut into blocks of bounded size and each pair of blocks is a task of its
+A band's bucket is cut into blocks of bounded size, in sets and in n-grams, and each pair of blocks is a task of its
 own, which returns link counts and a spanning forest, never the pairs.
 """
 
@@ -21,7 +21,7 @@ from keelson.llm.words import distinct_in_rows, mix, shingle_hashes, slices, wor
 from keelson.operators.broadcast import bounded_broadcast
 
 SIMILARITY, NGRAM, RECALL, MOST_HASHES = 0.8, 5, 0.99, 128
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 2000
 
 
 def bands_and_rows(similarity: float, recall: float, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -154,7 +154,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     keys = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
     buckets = keys.groupBy("band", "key").agg(F.count("*").alias("members"), F.sum("size").alias("volume"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("which")).where("members > 1")
-    buckets = buckets.groupBy("members", "which", "volume").agg(F.min(F.struct("band", "key")).alias("b")).select("b.band", "b.key", F.ceil(F.col("volume") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    buckets = buckets.groupBy("members", "which", "volume").agg(F.min(F.struct("band", "key")).alias("b")).select("b.band", "b.key", F.ceil(F.greatest(F.col("volume") / BLOCK_SHINGLES, F.col("members") / BLOCK_SETS)).cast("int").alias("parts"))
     members = stored(keys.select("node", "band", "key").join(buckets, ["band", "key"]).join(nodes, "node"), "buckets")
     wanted = bounded_broadcast(members.select(F.col("first_id").alias("doc_id")).distinct())
     sets = _sets(docs.join(wanted, "doc_id", "left_semi"), n).dropDuplicates(["node"])

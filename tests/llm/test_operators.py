@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keelson.llm import huffman
+from keelson.llm import huffman, jaccard
 from keelson.llm.decontaminate import ItemIndex, benchmark_matches
 from keelson.llm.exact_dedup import exact_duplicates
 from keelson.llm.jaccard import bands_and_rows, similar_documents
@@ -78,6 +78,20 @@ def test_similar_documents_match_all_pairs(docs, texts):
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99
 
 
+def test_many_short_near_copies_are_compared_in_small_blocks(spark, monkeypatch):
+    compare = jaccard._verify(0.8)
+
+    def bounded(group):
+        assert len(group) <= 200, "too many sets in one task"
+        return compare(group)
+
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 50, raising=False)
+    monkeypatch.setattr(jaccard, "_verify", lambda similarity: bounded)
+    docs = spark.createDataFrame([(k, f"{_text(1, 40)} end{k}") for k in range(400)], "doc_id long, text string")
+    found = similar_documents(docs).collect()
+    assert len(found) == 400 and {(r.class_id, r.n_links) for r in found} == {(0, 399)}
+
+
 def test_exact_duplicates_match_a_plain_grouping(docs, texts):
     plain = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in texts]
     for r in exact_duplicates(docs).collect():
