@@ -1,14 +1,16 @@
 """Words and word shingles of many texts at once, as 64-bit hashes in NumPy arrays.
 
 A word is a run of letters and digits after lower-casing. Characters beyond ASCII belong to
-words, except Latin-1 signs, no-break spaces and general punctuation such as dashes, quotes
-and typographic spaces. Texts are handled in slices of bounded size, so memory does not grow
+words, except Latin-1 signs and the spaces and punctuation of all scripts. In scripts written
+without spaces between words, such as Chinese, Japanese and Thai, each character is a word. Texts are handled in slices of bounded size, so memory does not grow
 with the number of rows in a batch, only with the longest single text.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,29 @@ def _word_bytes() -> np.ndarray:
 
 
 _IS_WORD = _word_bytes()
+_BETWEEN, _PART, _ALONE = range(3)
+# Code points of the scripts written without spaces: Thai and Lao, Myanmar, Khmer, Tai Le to Khmer
+# symbols, Tai Tham, Balinese, radicals, kana to ideographs, Yi, Javanese to Tai Viet,
+# compatibility ideographs, halfwidth kana, Tangut to kana supplements, further ideographs.
+_UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+    (0x2E80, 0x2FDF), (0x3000, 0x312F), (0x31A0, 0x9FFF), (0xA000, 0xA4CF), (0xA980, 0xAADF),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x1B2FF), (0x20000, 0x3FFFF),
+)
 _POWERS = np.cumprod(np.full(1 << 12, _PRIME, np.uint64), dtype=np.uint64)
 
 
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """Whether each code point is between words, part of a word or a word of its own."""
+    kinds = np.full(0x110000, _PART, np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] = _ALONE
+    kinds[[c for c in range(0x20000) if unicodedata.category(chr(c))[0] in "PZ"]] = _BETWEEN
+    kinds[0x80:0xC0] = kinds[0x2000:0x2080] = _BETWEEN
+    return kinds
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit affects every output bit."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -60,8 +82,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def run_hashes(data: np.ndarray, inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each run of ``inside`` bytes; runs end where a text ends.
+def run_hashes(data: np.ndarray, inside: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash each run of ``inside`` bytes; runs end where a text ends and at each of the ``cuts``.
 
     Returns the hashes in reading order and the position in them where each text starts.
     """
@@ -71,6 +93,8 @@ def run_hashes(data: np.ndarray, inside: np.ndarray, offsets: np.ndarray) -> tup
     after = np.zeros(len(data) + 1, bool)
     after[:-1] = inside
     after[offsets[1:]] = False
+    if cuts is not None:
+        before[cuts] = after[cuts] = False
     starts = np.flatnonzero(inside & ~before[:-1])
     ends = np.flatnonzero(inside & ~after[1:]) + 1
     lengths = ends - starts
@@ -89,12 +113,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, and the position where each text's words start and end."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     inside = _IS_WORD[data]
-    for lead, least, most, width in ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3)):
-        at = np.flatnonzero(data == lead)
-        at = at[(data[at + 1] >= least) & (data[at + 1] <= most)]
-        for k in range(width):
-            inside[at + k] = False
-    return run_hashes(data, inside, offsets)
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return run_hashes(data, inside, offsets)
+    first = data[lead]
+    width = 2 + (first >= 0xE0).astype(np.int64) + (first >= 0xF0)
+    code = (first & (0x7F >> width)).astype(np.int64)
+    for k in range(1, 4):
+        more = width > k
+        code[more] = code[more] << 6 | data[lead[more] + k] & 0x3F
+    kind = _character_kinds()[code]
+    for k in range(4):
+        inside[lead[(kind == _BETWEEN) & (width > k)] + k] = False
+    alone = kind == _ALONE
+    return run_hashes(data, inside, offsets, np.concatenate([lead[alone], lead[alone] + width[alone]]))
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -125,6 +125,25 @@ def test_items_with_all_allowed_edits_are_found(size):
     assert sum((k, k) in found for k in range(200)) >= 0.98 * 200
 
 
+def test_words_of_scripts_with_and_without_spaces():
+    """Each text has the words of the plain one beside it, which has spaces between them."""
+    same = {"我们,today。明天": "我 们 today 明 天", "ราคา5": "ร า ค า 5", "カナ、é": "カ ナ é", "नमस्ते।भारत": "नमस्ते भारत", "سلام،دنیا؟": "سلام دنیا", "𠀀𠀁x": "𠀀 𠀁 x", "Ça—va…": "ça va"}
+    words, at = word_hashes(pa.array([*same, *same.values()]))
+    lists = [words[a:b].tolist() for a, b in zip(at[:-1], at[1:])]
+    assert lists[: len(same)] == lists[len(same) :]
+    assert [len(x) for x in lists[: len(same)]] == [len(x.split()) for x in same.values()]
+
+
+def test_leaks_and_near_copies_in_a_script_without_spaces(spark):
+    """The texts are made-up rows of Chinese characters without meaning."""
+    text = lambda seed, n: "".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x9000, n)))
+    item, long = text(1, 20), text(2, 200)
+    docs = spark.createDataFrame([(1, f"{text(3, 50)}{item}。{text(4, 50)}"), (2, long), (3, long[:-1] + "一")], "doc_id long, text string")
+    found = {r.doc_id: [m.item_id for m in r.matches] for r in benchmark_matches(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()}
+    assert found == {1: [7], 2: [], 3: []}
+    assert {r.doc_id: r.class_id for r in similar_documents(docs).collect()} == {1: 1, 2: 2, 3: 2}
+
+
 def test_held_out_language_and_quality(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     guess = predict_language(docs.where("doc_id % 5 = 0"), learn_profiles(docs.where("doc_id % 5 != 0")))
