@@ -92,6 +92,12 @@ def test_many_short_near_copies_are_compared_in_small_blocks(spark, monkeypatch)
     assert len(found) == 400 and {(r.class_id, r.n_links) for r in found} == {(0, 399)}
 
 
+def test_similar_documents_without_ids(spark):
+    docs = spark.createDataFrame([(None, f"{_text(1)} a"), (None, f"{_text(1)} b"), (3, f"{_text(1)} c"), (4, _text(2))], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.class_id, r.n_links) for r in similar_documents(docs).collect())
+    assert found == [(0, 3, 2), (0, 3, 2), (3, 3, 2), (4, 4, 0)]
+
+
 def test_exact_duplicates_match_a_plain_grouping(docs, texts):
     plain = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in texts]
     for r in exact_duplicates(docs).collect():
