@@ -26,13 +26,16 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bucket numbers of each text's words and character trigrams, text after text.
 
-    Case and signs count, as they tell much about quality. Every text ends with one bucket of
-    its own kind, so an empty text has a feature too.
+    Case and signs count, as they tell much about quality. A text's last trigrams are filled up
+    with zeros. Every text ends with one bucket of its own kind, so an empty text has a feature too.
     """
     data, offsets = text_bytes(texts)
     words, at = run_hashes(data, ~_SPACE[data], offsets)
     wide = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.uint32)
-    grams = ((wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(2654435761)) >> np.uint32(16)
+    second, third = wide[1:-1].copy(), wide[2:].copy()
+    last = offsets[1:][np.diff(offsets) > 0] - 1
+    second[last] = third[last] = third[last - 1] = 0
+    grams = ((wide[:-2] << 16 | second << 8 | third) * np.uint32(2654435761)) >> np.uint32(16)
     half = BUCKETS // 2
     rows = len(offsets) - 1
     sizes = np.diff(at) + np.diff(offsets) + 1

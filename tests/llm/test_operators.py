@@ -21,7 +21,7 @@ from keelson.llm.language import learn_profiles, predict_language
 from keelson.llm.mixing import mix_sources
 from keelson.llm.pii import luhn, personal_data
 from keelson.llm.preferences import format_preferences
-from keelson.llm.quality import quality_scores
+from keelson.llm.quality import features, quality_scores
 from keelson.llm.token_store import token_round_trip
 from keelson.llm.urls import judge_urls
 from keelson.llm.words import word_hashes
@@ -161,6 +161,13 @@ def test_held_out_language_and_quality(spark, sf001):
     assert {r.lang_pred for r in predict_language(odd, learn_profiles(docs)).collect()} == {"und"}
 
 
+def test_quality_features_do_not_depend_on_neighbours():
+    texts = ["a", "bc", "", "def g", "é", "h"]
+    found, at = features(pa.array(texts, pa.large_string()))
+    for k, text in enumerate(texts):
+        assert found[at[k] : at[k + 1]].tolist() == features(pa.array([text], pa.large_string()))[0].tolist()
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(k, _text(k, 20), "big" if k % 10 else "small") for k in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
