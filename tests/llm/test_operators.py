@@ -187,6 +187,13 @@ def test_url_rules_and_null_addresses(spark):
     assert found[3] == found[4] == ("", "", None, "allow") and found[5] == ("c.org", "", None, "allow")
 
 
+def test_labelled_pages_decide_on_unlabelled_ones(spark):
+    urls = [(f"http://a.org/{part}/{k}", bad if k < 30 else None) for part, bad in (("ads", 1), ("news", 0), ("new", None)) for k in range(40)]
+    pages = spark.createDataFrame(urls, "url string, bad int")
+    found = {(r.url.split("/")[3], r.verdict) for r in judge_urls(pages, []).collect()}
+    assert found == {("ads", "block"), ("news", "allow"), ("new", "allow")}
+
+
 def test_personal_data_spans(spark):
     """Addresses and numbers are made up for this test."""
     text = "é a.b@mail.example.com 10.0.0.256 10.0.0.25 or 4111 1111 1111 1111 +1 (555) 555-0100"
