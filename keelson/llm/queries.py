@@ -15,6 +15,7 @@ from keelson.llm.exact_dedup import exact_duplicates
 from keelson.llm.jaccard import similar_documents
 from keelson.llm.language import learn_profiles, predict_language
 from keelson.llm.mixing import mix_sources, tempered_weights
+from keelson.llm.passages import remove_repeated_passages
 from keelson.llm.pii import KINDS, personal_data
 from keelson.llm.quality import TRAINING_ROWS, quality_scores
 from keelson.llm.token_store import token_round_trip
@@ -105,3 +106,9 @@ def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed so that small sources weigh more, in shuffled order."""
     docs = read_table(spark, tables_dir, "documents")
     return mix_sources(docs, tempered_weights(docs))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document when passages of 35 words or more that occur again are removed."""
+    cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
