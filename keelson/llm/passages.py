@@ -198,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, core: int =
     key = F.substring(F.unhex(F.sha2(F.col("text").cast("binary"), 256)), 1, 16)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", key)
     runs = repeated_windows(docs.select("text_key", "text"), window, core, most)
-    marks = runs.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    marks = stored(runs.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
