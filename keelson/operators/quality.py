@@ -53,3 +53,16 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_variants")
     )
     return per_key.where(F.col("n_rows") >= 2)
+
+
+def agreement(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows on which all rows of a key agree, one for each such key, and the keys of the others.
+
+    Complete rows are compared; two nulls are equal. Each task reduces a key to its smallest and its
+    largest row before the shuffle, so a key that holds most rows costs no more than any other. Rows
+    with a null key are in neither result.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in df.columns))
+    ends = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_most"))
+    same = F.col("_least").eqNullSafe(F.col("_most"))
+    return ends.where(same).select("_least.*"), ends.where(~same).select(key)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("manifest", "manifest_csv", "model_weights", "model_outputs")
+TABLES = ("manifest", "manifest_csv", "model_weights", "model_outputs", "scoring_requests")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

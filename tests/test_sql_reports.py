@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from keelson.plans import curation as cu
 from keelson.plans import manifest_reports as mr
 from keelson.plans import model_reports as md
 from keelson.plans import scoring_log as sl
+from keelson.plans import scoring_requests as sr
 from keelson.plans.tables import read_table
 from keelson.streaming.evaluation import DAILY_EVALUATION_SQL, daily_evaluation
 from tests.oracle import assert_same_rows
@@ -58,6 +60,11 @@ CASES = [
     (md.logistic_fixed_model_evaluation, md.LOGISTIC_FIXED_MODEL_EVALUATION_SQL),
     (md.unlabelled_predictions, md.UNLABELLED_PREDICTIONS_SQL),
     (md.all_model_scores, md.ALL_MODEL_SCORES_SQL),
+    (cu.curate_manifest, cu.CURATED_MANIFEST_SQL),
+    (cu.companion_features, cu.COMPANION_FEATURES_SQL),
+    (cu.impute_ages, cu.IMPUTED_AGES_SQL),
+    (cu.evaluation_by_segment, cu.EVALUATION_BY_SEGMENT_SQL),
+    (sr.feature_drift_by_day, sr.FEATURE_DRIFT_SQL),
     (daily_log_evaluation, DAILY_EVALUATION_SQL),
 ]
 
