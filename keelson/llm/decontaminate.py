@@ -185,24 +185,25 @@ class ItemIndex:
         yield from ((text, number, edits) for (text, number), edits in sorted(best.items()))
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """``docs`` with ``matches``: the items found in the whole text, each with its word edits.
+def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, result: str = "matches") -> DataFrame:
+    """``docs`` with ``result``: the items found in the whole text, each with its word edits.
 
     An item of n words is in a text where some part of it is at most ``(1 - similarity) * n`` word
     edits away; each is found with probability ``recall`` or more. Items without words and null
     texts match nothing. Only the items reach the driver, ``ITEMS_PER_PASS`` at a time, each pass
-    reading all documents; with more items the passes' matches are joined to one array.
+    reading all documents; with more items the passes' matches are joined to one array. A column
+    that is named as ``result`` is replaced.
     """
     spark = docs.sparkSession
     listed = items.select("item_id", "text").where("text IS NOT NULL").distinct()
     passes = max(1, -(-listed.count() // ITEMS_PER_PASS))
     kind = items.schema["item_id"].dataType.simpleString()
-    result = docs.withColumn("matches", F.expr(f"CAST(array() AS array<struct<item_id: {kind}, edits: int>>)"))
+    out = docs.withColumn(result, F.expr(f"CAST(array() AS array<struct<item_id: {kind}, edits: int>>)"))
     for k in range(passes):
         part = listed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
         index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in part], [r.text for r in part], similarity, recall))
-        result = result.withColumn("matches", F.concat("matches", _matcher(index, kind)("text")))
-    return result
+        out = out.withColumn(result, F.concat(F.col(f"`{result}`"), _matcher(index, kind)("text")))
+    return out
 
 
 def _matcher(index, kind: str):

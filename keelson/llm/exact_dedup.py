@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.storage import stored
 
-FILTER_BITS = 1 << 27
+BITS_PER_TEXT, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 31
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -20,14 +20,14 @@ def _cell(hash_col: str, which: int, bits: int) -> Column:
     return F.pmod(F.xxhash64(hash_col, F.lit(which)), F.lit(bits))
 
 
-def repeated_cells(hashes: DataFrame, hash_col: str, bits: int = FILTER_BITS, probes: int = 2) -> DataFrame:
+def repeated_cells(hashes: DataFrame, hash_col: str, bits: int, probes: int = 2) -> DataFrame:
     """The filter: bitmaps of the cells that several rows fall into, by ``bucket``."""
     cells = hashes.select(F.explode(F.array(*(_cell(hash_col, k, bits) for k in range(probes)))).alias("cell"))
     marked = cells.groupBy("cell").count().where("count > 1")
     return marked.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap"))
 
 
-def maybe_repeated(hashes: DataFrame, hash_col: str, cells: DataFrame, bits: int = FILTER_BITS, probes: int = 2) -> DataFrame:
+def maybe_repeated(hashes: DataFrame, hash_col: str, cells: DataFrame, bits: int, probes: int = 2) -> DataFrame:
     """``hashes`` with ``repeated``: false only where the row is certainly the only one with its hash.
 
     The filter is broadcast; it never has more than ``bits`` bits.
@@ -46,22 +46,24 @@ def maybe_repeated(hashes: DataFrame, hash_col: str, cells: DataFrame, bits: int
     return out.select(*hashes.columns, repeated.alias("repeated"))
 
 
-def exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Which documents are copies, white space aside, and which one of each group stays.
 
     Per row of ``docs``: ``doc_id``, ``keep_id`` (the longest original text, then the smallest
     ``doc_id``), ``group_size``, ``kept`` and ``text_sha256`` of the text without white space. A
     null text counts as empty. Rows that repeat the kept ``doc_id`` are all marked as kept.
-    The filter holds about a sixteenth of ``bits`` texts well; with many more it lets more rows
+    The filter has about 16 bits a text, up to ``most_bits``; with many more texts it lets more rows
     through to the shuffle, and the result stays the same.
     """
     text = F.coalesce("text", F.lit(""))
     digest = F.sha2(F.translate(text, WHITE_SPACE, "").cast("binary"), 256)
     hashes = stored(docs.select("doc_id", F.length(text).alias("chars"), F.unhex(digest).alias("digest")), "text-hashes")
+    bits = min(max(1 << (BITS_PER_TEXT * hashes.count()).bit_length(), LEAST_BITS), most_bits)
     probed = maybe_repeated(hashes, "digest", repeated_cells(hashes, "digest", bits), bits)
     single = probed.where("NOT repeated").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     several = probed.where("repeated").select("doc_id", "chars", "digest")
     groups = several.groupBy("digest").agg(F.min(F.struct(-F.col("chars"), "doc_id")).alias("first"), F.count("*").alias("group_size"))
+    groups = stored(groups, "copies")  # read from files, so that Spark can split the join at a digest that many rows have
     grouped = several.join(groups, "digest").select("doc_id", "digest", F.col("first.doc_id").alias("keep_id"), "group_size")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return single.union(grouped).select("doc_id", "keep_id", "group_size", kept, F.lower(F.hex("digest")).alias("text_sha256"))

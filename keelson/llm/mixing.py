@@ -23,7 +23,7 @@ def poisson_steps(rates: pd.Series) -> pd.Series:
     return rates.map(steps)
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, size: Column | None = None, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame, size: Column | None = None, seed: int = 0, number: str = "copy") -> DataFrame:
     """Repeat or leave out documents so that each source's share of the result meets its target.
 
     ``targets`` holds ``source`` and ``weight`` (only their proportions count); a source without
@@ -32,7 +32,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: Column | None = None,
     same. Each document appears a Poisson number of times with its source's mean, found by
     inverting the distribution at a hash of ``doc_id``, text and seed, so a rerun repeats the same ones.
 
-    Returns the columns of ``docs`` and ``copy`` (from 1), in an order shuffled over all rows.
+    Returns the columns of ``docs`` and ``number`` (the copy's number, from 1; a column with that name
+    is replaced), in an order shuffled over all rows.
     """
     size = F.length(F.coalesce("text", F.lit(""))) + 1 if size is None else size
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
@@ -44,11 +45,12 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: Column | None = None,
     steps = rates.join(F.broadcast(whole)).select("_source", poisson_steps(rate.cast("double")).alias("_steps"))
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53))
     times = F.size(F.filter("_steps", lambda step: step <= F.col("_place")))
-    drawn = docs.withColumn("_source", name).withColumn("_place", place).join(bounded_broadcast(steps), "_source")
-    copies = drawn.withColumn("_times", times).where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "_times")))
-    order = F.xxhash64(F.lit(seed + 1), "_place", "doc_id", "copy")
-    shuffled = copies.select(*(F.col(f"`{c}`") for c in docs.columns if c != "copy"), "copy", order.alias("_order"))
-    return shuffled.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != number.lower())).alias("_row")
+    drawn = docs.select(row, name.alias("_source"), place.alias("_place")).join(bounded_broadcast(steps), "_source")
+    copies = drawn.withColumn("_times", times).where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+    order = F.xxhash64(F.lit(seed + 1), "_place", "_row.doc_id", "_copy")
+    shuffled = copies.select("_row", F.col("_copy").alias("_number"), order.alias("_order"))
+    return shuffled.repartition("_order").sortWithinPartitions("_order").select("_row.*", F.col("_number").alias(number))
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:

@@ -9,15 +9,19 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 
 
 def _clean(turns: str) -> Column:
-    """Turns without nulls: a missing list is empty, a missing role is ``user``, a missing text ''."""
-    fixed = F.transform(turns, lambda t: F.struct(F.coalesce(t["role"], F.lit("user")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
+    """Turns without nulls and marks: a missing list is empty, a missing role is ``user``, a missing text ''.
+
+    Marks within a text or role, and line breaks within a role, are broken up, so that neither can fake a turn.
+    """
+    safe = lambda text: F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+    role = lambda t: F.regexp_replace(safe(F.coalesce(t["role"], F.lit("user"))), r"\R", " ")
+    fixed = F.transform(turns, lambda t: F.struct(role(t).alias("role"), safe(F.coalesce(t["text"], F.lit(""))).alias("text")))
     return F.coalesce(fixed, F.expr("CAST(array() AS array<struct<role: string, text: string>>)"))
 
 
 def _rendered(turn: Column) -> Column:
-    """A turn between its marks; marks within its text are broken up, so no text can fake a turn."""
-    safe = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<| $1 |>")
-    return F.concat(F.lit(START), turn["role"], F.lit("\n"), safe, F.lit(END))
+    """A turn between its marks."""
+    return F.concat(F.lit(START), turn["role"], F.lit("\n"), turn["text"], F.lit(END))
 
 
 def _completion(turns: Column) -> Column:

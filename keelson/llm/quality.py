@@ -81,23 +81,31 @@ def train(texts: pa.Array, labels: np.ndarray, dim: int = 16, epochs: int = 12,
     return vectors @ (out[1] - out[0]), float(bias[1] - bias[0])
 
 
-def quality_scores(docs: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is of good quality.
+def label_sample(known: DataFrame, rows: int, key: str) -> DataFrame:
+    """About ``rows`` rows of ``known``, chosen by a hash of ``key``, half of each ``label`` (0 or 1) where there are enough.
+
+    A label with fewer rows is taken whole, however rare it is.
+    """
+    counts = {r.label: r["count"] for r in known.where("label IN (0, 1)").groupBy("label").count().collect()}
+    share = lambda label, other: min(1.0, max(rows / 2, rows - counts.get(other, 0)) / max(counts.get(label, 0), 1))
+    most = F.when(F.col("label") == 1, int(share(1, 0) * (1 << 20))).when(F.col("label") == 0, int(share(0, 1) * (1 << 20)))
+    return known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < most)
+
+
+def quality_scores(docs: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS, result: str = "score") -> DataFrame:
+    """``docs`` with ``result``, the probability that the text is of good quality.
 
     ``labelled`` holds ``text`` and ``label`` (1 good, 0 bad; rows with another or no label are
     left out). About ``training_rows`` of them, chosen by a hash of the text, are collected to
     train on; with labels of one kind only or none, the score is that label's share or 0.5.
-    A null text is scored as an empty one.
+    A null text is scored as an empty one. A column that is named as ``result`` is replaced.
     """
-    known = labelled.where("label IN (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "label")
-    total = known.count()
-    part = min(1.0, training_rows / max(total, 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20))).toPandas()
-    sample = sample.drop_duplicates().sort_values(["text", "label"])
+    known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    sample = label_sample(known, training_rows, "text").distinct().toPandas().sort_values(["text", "label"])
     labels = sample["label"].to_numpy(np.int64)
     if len(set(labels)) < 2:
         share = float(labels.mean()) if len(labels) else 0.5
-        return docs.withColumn("score", F.lit(share))
+        return docs.withColumn(result, F.lit(share))
     weights, bias = train(pa.array(sample["text"], pa.large_string()), labels)
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
@@ -112,4 +120,4 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, training_rows: int = TR
             odds = np.concatenate(scores) + bias if scores else np.zeros(0)
             yield pd.Series(1 / (1 + np.exp(-odds.astype(np.float64))))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(result, score("text"))

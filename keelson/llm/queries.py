@@ -17,7 +17,7 @@ from keelson.llm.language import learn_profiles, predict_language
 from keelson.llm.mixing import mix_sources, tempered_weights
 from keelson.llm.passages import remove_repeated_passages
 from keelson.llm.pii import KINDS, personal_data
-from keelson.llm.quality import TRAINING_ROWS, quality_scores
+from keelson.llm.quality import TRAINING_ROWS, label_sample, quality_scores
 from keelson.llm.token_store import token_round_trip
 from keelson.llm.urls import ALLOW, BLOCK, judge_urls
 from keelson.plans.tables import read_table
@@ -54,8 +54,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """``text`` and ``label`` of about ``rows`` documents with a quality label, outside the held-out fold."""
     known = labels.where((fold(3) != 1) & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
-    share = min(1.0, rows / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    picked = label_sample(known, rows, "doc_id")
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
 
 

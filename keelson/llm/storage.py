@@ -1,17 +1,5 @@
 """Intermediate tables on the storage that all executors share."""
 
-from __future__ import annotations
+from keelson.sources.storage import stored
 
-from pyspark.sql import DataFrame
-
-from keelson.sources.storage import fresh_work_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
-
-    Later steps read the files instead of repeating the work, also after executors are lost.
-    """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

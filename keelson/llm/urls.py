@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.llm.storage import stored
 from keelson.operators.broadcast import bounded_broadcast
 
 ALLOW, BLOCK = "allow", "block"
+STORED_LEVELS = 4
 
 
 def url_host(url: Column | str) -> Column:
@@ -35,20 +37,22 @@ def matching_rule(rules: list[tuple[str, str]], host: str = "host", path: str =
     return rule, verdict
 
 
-def with_templates(pages: DataFrame, depth: int = 4, least_share: float = 0.02, least_rows: int = 5) -> DataFrame:
+def with_templates(pages: DataFrame, least_share: float = 0.02, least_rows: int = 5) -> DataFrame:
     """``pages`` (with ``host`` and ``path``) with ``parent`` and ``template``, from a tree per host.
 
     Level by level, a path segment stays as it is where at least ``least_rows`` pages and a
     ``least_share`` of those at its node have it; others become a wildcard that keeps only their
-    form (digits to ``#``, letters to ``a``). Segments beyond ``depth`` are one wildcard.
+    form (digits to ``#``, letters to ``a``). This goes on as long as any node has ``least_rows``
+    pages with further segments; what lies below is one wildcard.
     """
     parts = F.split(F.regexp_replace("path", "^/", ""), "/")
-    out = pages.withColumn("_parts", parts).withColumn("parent", F.lit("")).withColumn("template", F.lit(""))
-    for level in range(depth):
-        part = F.get("_parts", F.lit(level))
-        out = out.withColumn("_part", part)
+    out, level = pages.withColumns({"_parts": parts, "parent": F.lit(""), "template": F.lit("")}), 0
+    while True:
+        out = out.withColumn("_part", F.get("_parts", F.lit(level)))
         counts = out.where("_part IS NOT NULL").groupBy("host", "template", "_part").agg(F.count("*").alias("n"))
-        nodes = bounded_broadcast(counts.groupBy("host", "template").agg(F.sum("n").alias("of")))
+        nodes = bounded_broadcast(counts.groupBy("host", "template").agg(F.sum("n").alias("of")).where(F.col("of") >= least_rows))
+        if nodes.isEmpty():
+            break
         literal = counts.where(F.col("n") >= least_rows).join(nodes, ["host", "template"]).where(F.col("n") >= least_share * F.col("of"))
         literal = bounded_broadcast(literal.select("host", "template", "_part", F.lit(True).alias("_literal")))
         form = F.regexp_replace(F.regexp_replace("_part", r"\p{L}+", "a"), r"[0-9]+", "#")
@@ -57,7 +61,10 @@ def with_templates(pages: DataFrame, depth: int = 4, least_share: float = 0.02,
         there = F.col("_part").isNotNull()
         out = out.withColumn("parent", F.when(there, F.col("template")).otherwise(F.col("parent")))
         out = out.withColumn("template", F.when(there, F.concat("template", kept)).otherwise(F.col("template"))).drop("_literal")
-    deeper = F.size("_parts") > depth
+        level += 1
+        if level % STORED_LEVELS == 0:
+            out = stored(out, "templates")
+    deeper = F.size("_parts") > level
     out = out.withColumn("parent", F.when(deeper, F.col("template")).otherwise(F.col("parent")))
     return out.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("_parts", "_part")
 
@@ -88,7 +95,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], most_bad: float =
 
     A page that a rule fits has the rule's verdict. For the others the tree decides: a template
     is blocked where its smoothed share of bad pages exceeds ``most_bad``. Pages are labelled by
-    ``bad`` (1, 0, null) if the table has it, else by the rules. A null address, or one without
+    ``bad`` (1, 0, null) if the table has it, else by the rules. Columns of ``pages`` with the names
+    of the new ones are replaced. A null address, or one without
     ``://``, has an empty host and path and is judged as such.
     """
     taken = ("host", "path", "rule", "verdict", "parent", "template", "bad_share")
