@@ -22,10 +22,19 @@ from keelson.operators.broadcast import bounded_broadcast
 from keelson.plans.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column, so that no column is overwritten."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"{name}_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely of bad quality than of good."""
-    scored = quality_scores(docs, labelled_texts(docs, read_table(spark, tables_dir, "labels")))
-    return scored.where("score >= 0.5").select(docs.columns)
+    score = unused(docs, "score")
+    scored = quality_scores(docs, labelled_texts(docs, read_table(spark, tables_dir, "labels")), result=score)
+    return scored.where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,21 +43,24 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     Rows are told apart by their own number, so repeated rows, rows without ``doc_id`` and
     different texts under one ``doc_id`` are judged one by one.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    dropped = stored(found.where("doc_id != class_id").select(F.col("doc_id").alias("_row")), "similar")
-    return numbered.join(bounded_broadcast(dropped), "_row", "left_anti").select(docs.columns)
+    row = unused(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = similar_documents(numbered.select(F.col(row).alias("doc_id"), "text"))
+    dropped = stored(found.where("doc_id != class_id").select(F.col("doc_id").alias(row)), "similar")
+    return numbered.join(bounded_broadcast(dropped), row, "left_anti").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where(F.size("matches") == 0).select(docs.columns)
+    matches = unused(docs, "matches")
+    found = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), result=matches)
+    return found.where(F.size(matches) == 0).drop(matches)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and thin out documents so that small sources weigh more, and shuffle them."""
-    return mix_sources(docs, tempered_weights(docs)).select(docs.columns)
+    number = unused(docs, "copy")
+    return mix_sources(docs, tempered_weights(docs), number=number).drop(number)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

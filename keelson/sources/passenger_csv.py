@@ -38,9 +38,9 @@ from keelson.schema import PASSENGER_FIELDS, PASSENGER_HEADER
 # quote inside a quoted field stands for one quote character.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# Options that make the CSV reader return whole lines: nothing separates or quotes fields, and
-# the first line of each file is skipped as its header.
-LINE_OPTIONS = {"header": "true", "sep": "\x01", "quote": "", "escape": "\x02", "comment": "", "maxCharsPerColumn": "-1"}
+# Options that make the CSV reader return whole lines: a carriage return always ends a line, so as
+# a separator it never cuts one. The first line of each file is skipped as its header.
+LINE_OPTIONS = {"header": "true", "sep": "\r", "quote": "", "escape": "\x02", "comment": "", "maxCharsPerColumn": "-1"}
 
 _RAW = "_raw_"
 
