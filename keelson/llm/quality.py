@@ -82,13 +82,13 @@ def train(texts: pa.Array, labels: np.ndarray, dim: int = 16, epochs: int = 12,
 
 
 def label_sample(known: DataFrame, rows: int, key: str) -> DataFrame:
-    """About ``rows`` rows of ``known``, chosen by a hash of ``key``, half of each ``label`` (0 or 1) where there are enough.
+    """About ``rows`` rows of ``known`` with ``label`` 0 or 1, chosen by a hash of ``key``.
 
-    A label with fewer rows is taken whole, however rare it is.
+    Labels keep their proportions, but a rare one gets a tenth of ``rows``, or all that there are.
     """
     counts = {r.label: r["count"] for r in known.where("label IN (0, 1)").groupBy("label").count().collect()}
-    share = lambda label, other: min(1.0, max(rows / 2, rows - counts.get(other, 0)) / max(counts.get(label, 0), 1))
-    most = F.when(F.col("label") == 1, int(share(1, 0) * (1 << 20))).when(F.col("label") == 0, int(share(0, 1) * (1 << 20)))
+    share = lambda label: min(1.0, max(rows / max(sum(counts.values()), 1), rows / 10 / max(counts.get(label, 0), 1)))
+    most = F.when(F.col("label") == 1, int(share(1) * (1 << 20))).when(F.col("label") == 0, int(share(0) * (1 << 20)))
     return known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < most)
 
 
@@ -101,12 +101,12 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, training_rows: int = TR
     A null text is scored as an empty one. A column that is named as ``result`` is replaced.
     """
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "label")
-    sample = label_sample(known, training_rows, "text").distinct().toPandas().sort_values(["text", "label"])
-    labels = sample["label"].to_numpy(np.int64)
+    sample = label_sample(known, training_rows, "text").distinct().toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    labels = sample["label"].to_numpy().astype(np.int64)
     if len(set(labels)) < 2:
         share = float(labels.mean()) if len(labels) else 0.5
         return docs.withColumn(result, F.lit(share))
-    weights, bias = train(pa.array(sample["text"], pa.large_string()), labels)
+    weights, bias = train(sample["text"].cast(pa.large_string()).combine_chunks(), labels)
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     @F.pandas_udf("double")

@@ -161,6 +161,15 @@ def test_held_out_language_and_quality(spark, sf001):
     assert {r.lang_pred for r in predict_language(odd, learn_profiles(docs)).collect()} == {"und"}
 
 
+def test_a_rare_label_still_counts(spark):
+    """Three bad texts among 6000 good ones; the bad ones are runs of signs."""
+    good = [(_text(k, 8), 1) for k in range(6000)]
+    labelled = spark.createDataFrame([*good, *((f"$$$ %%% {k} ### !!!", 0) for k in range(3))], "text string, label int")
+    docs = spark.createDataFrame([("$$$ %%% 9 ### !!!", "own"), (_text(7000, 8), "own"), (None, "own"), ("", "own")], "text string, score string")
+    bad, fine, *empty = [r.quality for r in quality_scores(docs, labelled, result="quality").collect()]
+    assert bad < fine and empty[0] == empty[1]
+
+
 def test_quality_features_do_not_depend_on_neighbours():
     texts = ["a", "bc", "", "def g", "é", "h"]
     found, at = features(pa.array(texts, pa.large_string()))
@@ -192,6 +201,8 @@ def test_labelled_pages_decide_on_unlabelled_ones(spark):
     pages = spark.createDataFrame(urls, "url string, bad int")
     found = {(r.url.split("/")[3], r.verdict) for r in judge_urls(pages, []).collect()}
     assert found == {("ads", "block"), ("news", "allow"), ("new", "allow")}
+    deep = spark.createDataFrame([(f"http://a.org/2024/05/12/x/y/{part}/{k}", bad) for part, bad in (("ads", 1), ("news", 0)) for k in range(40)], "url string, bad int")
+    assert {(r.url.split("/")[8], r.verdict) for r in judge_urls(deep, []).collect()} == {("ads", "block"), ("news", "allow")}
 
 
 def test_personal_data_spans(spark):

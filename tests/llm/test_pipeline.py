@@ -35,7 +35,9 @@ def test_each_stage_keeps_the_columns_and_does_its_work(spark, tables):
     stages = dict(cp.STAGES)
     for name in ("quality", "similar", "benchmark", "mix"):
         out = stages[name](spark, docs, tables)
-        assert out.columns == docs.columns, name
+        assert out.dtypes == docs.dtypes, name
+        own = out.select(*EXTRA).distinct().collect()
+        assert own == docs.select(*EXTRA).distinct().collect(), name
         rows = out.select("doc_id", "text").collect()
         if name == "similar":
             assert max(Counter(r.text for r in rows if r.text).values()) == 1
