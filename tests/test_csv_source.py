@@ -141,3 +141,10 @@ def test_first_line_is_skipped_whatever_it_holds(spark, tmp_path):
     lines = ['passengerid,survived', '1,0,3,"A ""B"" \\ C", male ,3', "# note", "  2,1,1"]
     (tmp_path / "other.csv").write_text("\n".join(lines) + "\n")
     assert [r.line for r in csv_lines(spark, str(tmp_path / "other.csv")).collect()] == lines[1:]
+
+
+def test_control_characters_do_not_cut_lines(spark, tmp_path):
+    """A made-up name with control characters in it."""
+    (tmp_path / "a.csv").write_text(f'{PASSENGER_HEADER}\n1,0,3,"Al\x01der,\x02 A.",male,22,1,0,T1,7.5,,S\n', newline="")
+    (row,) = read_passenger_csv(spark, str(tmp_path)).collect()
+    assert (row.Name, row.Embarked) == ("Al\x01der,\x02 A.", "S")
