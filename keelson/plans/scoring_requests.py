@@ -59,19 +59,19 @@ def settled_requests(requests: DataFrame) -> DataFrame:
     return last.select("request_id", "sent_at", "least.*", reason.alias("reason"))
 
 
-def answer_requests(requests: DataFrame, model: LinearModel, answers_path: str, quarantine_path: str) -> None:
+def answer_requests(requests: DataFrame, model: LinearModel, answers_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write one answer per request that can be scored, and all rows of the others as sent, with the reason.
 
-    The answers of an earlier run on the same path are replaced.
+    With ``mode="overwrite"`` a repeated run replaces the answers of the earlier one.
     """
     settled = stored(settled_requests(requests), "requests")
     terms = PASSENGER_FEATURES.term_columns()
     day = F.to_date(F.to_utc_timestamp("sent_at", F.current_timezone())).alias("day")
     features = feature_table(settled.where("reason IS NULL"), PASSENGER_FEATURES, extra=["request_id", "sent_at"])
     answers = features.select("request_id", day, "PassengerId", model.score(terms).alias("probability"), model.prediction(terms).alias("prediction"))
-    answers.write.mode("overwrite").parquet(answers_path)
+    answers.write.mode(mode).parquet(answers_path)
     refused = settled.where("reason IS NOT NULL").select("request_id", "reason")
-    requests.join(refused, "request_id").write.mode("overwrite").parquet(quarantine_path)
+    requests.join(refused, "request_id").write.mode(mode).parquet(quarantine_path)
 
 
 def answer_scoring_requests(spark: SparkSession, tables_dir: str, model_id: str = "logit_v1") -> DataFrame:

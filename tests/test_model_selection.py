@@ -73,7 +73,7 @@ def test_each_request_is_answered_or_set_aside(spark, requests, scratch):
     assert reasons == {1: None, 2: "contradictory versions", 3: None, 4: "missing value"}
     model = LinearModel("women", "logistic", (("Gender=female", 2.0),), -1.0, 0.4)
     for _ in range(2):
-        answer_requests(requests, model, f"{scratch}/answers", f"{scratch}/refused")
+        answer_requests(requests, model, f"{scratch}/answers", f"{scratch}/refused", mode="overwrite")
     answers = {r.request_id: (str(r.day), r.PassengerId, r.prediction) for r in spark.read.parquet(f"{scratch}/answers").collect()}
     assert answers == {1: ("2026-03-02", 7, 1.0), 3: ("2026-03-01", None, 0.0)}
     assert sorted(r.request_id for r in spark.read.parquet(f"{scratch}/refused").collect()) == [2, 2, 4]
