@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from keelson.llm.storage import stored
 from keelson.llm.words import distinct_in_rows, mix, shingle_hashes, slices, word_hashes
-from keelson.operators.broadcast import bounded_broadcast
 
 SIMILARITY, NGRAM, RECALL, MOST_HASHES = 0.8, 5, 0.99, 128
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 2000
@@ -156,7 +155,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
     buckets = keys.groupBy("band", "key").agg(F.count("*").alias("members"), F.sum("size").alias("volume"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("which")).where("members > 1")
     buckets = buckets.groupBy("members", "which", "volume").agg(F.min(F.struct("band", "key")).alias("b")).select("b.band", "b.key", F.ceil(F.greatest(F.col("volume") / BLOCK_SHINGLES, F.col("members") / BLOCK_SETS)).cast("int").alias("parts"))
     members = stored(keys.select("node", "band", "key").join(buckets, ["band", "key"]).join(nodes, "node"), "buckets")
-    wanted = bounded_broadcast(members.select("first_id").distinct())
+    wanted = stored(members.select("first_id").distinct(), "wanted")
     sets = _sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), n).dropDuplicates(["node"])
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     work = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

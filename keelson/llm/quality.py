@@ -92,21 +92,39 @@ def label_sample(known: DataFrame, rows: int, key: str) -> DataFrame:
     return known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < most)
 
 
+def fitted(sample: DataFrame) -> tuple[np.ndarray, float]:
+    """Train on the ``text`` and ``label`` of a bounded sample, in one task; only the weights and the bias come back.
+
+    With labels of one kind only or none, there are no weights, and the bias is that label's share or 0.5.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        rows = pa.table({c: pa.chunked_array([p[c] for p in parts], kind) for c, kind in (("text", pa.string()), ("label", pa.int64()))})
+        rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
+        labels = rows["label"].to_numpy()
+        weights, bias = np.zeros(0, np.float32), float(labels.mean()) if len(labels) else 0.5
+        if len(set(labels)) > 1:
+            weights, bias = train(rows["text"].cast(pa.large_string()).combine_chunks(), labels)
+        yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary()), "bias": [bias]})
+
+    one_task = sample.select("text", F.col("label").cast("long").alias("label")).repartition(1)
+    row = one_task.mapInArrow(fit, "weights binary, bias double").first()
+    return (np.frombuffer(row.weights, np.float32), row.bias) if row else (np.zeros(0, np.float32), 0.5)
+
+
 def quality_scores(docs: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS, result: str = "score") -> DataFrame:
     """``docs`` with ``result``, the probability that the text is of good quality.
 
     ``labelled`` holds ``text`` and ``label`` (1 good, 0 bad; rows with another or no label are
-    left out). About ``training_rows`` of them, chosen by a hash of the text, are collected to
-    train on; with labels of one kind only or none, the score is that label's share or 0.5.
+    left out). About ``training_rows`` of them, chosen by a hash of the text, are what one task
+    trains on; with labels of one kind only or none, the score is that label's share or 0.5.
     A null text is scored as an empty one. A column that is named as ``result`` is replaced.
     """
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "label")
-    sample = label_sample(known, training_rows, "text").distinct().toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
-    labels = sample["label"].to_numpy().astype(np.int64)
-    if len(set(labels)) < 2:
-        share = float(labels.mean()) if len(labels) else 0.5
-        return docs.withColumn(result, F.lit(share))
-    weights, bias = train(sample["text"].cast(pa.large_string()).combine_chunks(), labels)
+    weights, bias = fitted(label_sample(known, training_rows, "text").distinct())
+    if not len(weights):
+        return docs.withColumn(result, F.lit(bias))
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     @F.pandas_udf("double")
