@@ -18,7 +18,6 @@ from keelson.llm.quality import quality_scores
 from keelson.llm.queries import END_ID, TOKENIZER, labelled_texts
 from keelson.llm.storage import stored
 from keelson.llm.token_store import token_round_trip
-from keelson.operators.broadcast import bounded_broadcast
 from keelson.plans.tables import read_table
 
 
@@ -47,7 +46,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     found = similar_documents(numbered.select(F.col(row).alias("doc_id"), "text"))
     dropped = stored(found.where("doc_id != class_id").select(F.col("doc_id").alias(row)), "similar")
-    return numbered.join(bounded_broadcast(dropped), row, "left_anti").drop(row)
+    return numbered.join(dropped, row, "left_anti").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
