@@ -70,7 +70,7 @@ def curate_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/passengers")
 
 
-def _curated(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+def curated_passengers(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The curated rows alone, with only these columns kept. Joins read them from files, so Spark can split hot keys."""
     rows, _ = agreement(standardized(read_table(spark, tables_dir, "manifest").select(*PASSENGER_COLUMNS)), "PassengerId")
     return stored(rows.select(*columns), "curated")
@@ -94,7 +94,7 @@ def with_companions(passengers: DataFrame, seed: int = SPLIT_SEED, fraction: flo
 
 def companion_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and known survival rate of every curated passenger's travelling party, themselves left out."""
-    return with_companions(_curated(spark, tables_dir, "PassengerId", "Ticket", "Survived"))
+    return with_companions(curated_passengers(spark, tables_dir, "PassengerId", "Ticket", "Survived"))
 
 
 def with_imputed_ages(passengers: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def with_imputed_ages(passengers: DataFrame) -> DataFrame:
 
 def impute_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every curated passenger with a plausible age."""
-    return with_imputed_ages(_curated(spark, tables_dir, "PassengerId", "Name", "Pclass", "Age"))
+    return with_imputed_ages(curated_passengers(spark, tables_dir, "PassengerId", "Name", "Pclass", "Age"))
 
 
 def errors_by_segment(log: DataFrame, passengers: DataFrame, segment: tuple[str, ...] = ("Sex", "Pclass")) -> DataFrame:
@@ -138,7 +138,7 @@ def errors_by_segment(log: DataFrame, passengers: DataFrame, segment: tuple[str,
 
 def evaluation_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On which groups of passengers, by sex and class, each deployed model errs."""
-    return errors_by_segment(read_table(spark, tables_dir, "model_outputs"), _curated(spark, tables_dir, "PassengerId", "Sex", "Pclass"))
+    return errors_by_segment(read_table(spark, tables_dir, "model_outputs"), curated_passengers(spark, tables_dir, "PassengerId", "Sex", "Pclass"))
 
 
 _STANDARD = """
