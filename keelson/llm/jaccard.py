@@ -21,6 +21,7 @@ from keelson.llm.words import distinct_in_rows, mix, shingle_hashes, slices, wor
 
 SIMILARITY, NGRAM, RECALL, MOST_HASHES = 0.8, 5, 0.99, 128
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 2000
+NO_ID = (1 << 63) - 1  # stands for a missing doc_id, so that every other one is smaller
 
 
 def bands_and_rows(similarity: float, recall: float, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -91,6 +92,7 @@ def _verify(similarity: float):
     """Links within one block, or between two blocks, of one bucket."""
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["first_id", "node"])
         sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
         sizes = np.array([len(s) for s in sets], np.float64)
         both = common_counts(sets)
@@ -102,7 +104,7 @@ def _verify(similarity: float):
             part = group["part"].to_numpy()
             linked &= part[:, None] != part
         np.fill_diagonal(linked, False)
-        nodes = group["node"].to_numpy()
+        ids, nodes = group["first_id"].to_numpy(), group["node"].to_numpy()
         links = linked @ group["n"].to_numpy(np.int64)
         root = np.full(len(nodes), -1)
         for k in range(len(nodes)):
@@ -112,30 +114,37 @@ def _verify(similarity: float):
                     new = np.flatnonzero(linked[front].any(axis=0) & (root < 0))
                     root[new], front = k, list(new)
         found = np.flatnonzero(links)
-        return pd.DataFrame({"node": nodes[found], "other": nodes[root[found]], "links": links[found]})
+        other = root[found]
+        return pd.DataFrame({"id": ids[found], "node": nodes[found], "other_id": ids[other], "other": nodes[other], "links": links[found]})
 
     return verify
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has at most one edge to a smaller node, which has none itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("v", F.lit(0), F.lit(1))).groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return (ends.agg(F.max("roles")).first()[0] or 0) < 2
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node connected with it, for edges ``node``-``other``.
 
     Alternates the two star steps, each linking a node's neighbours to the smallest of them,
-    until nothing changes. Each round's edges are stored, so lost executors cost one round.
+    until only stars are left. Each round's edges are stored, so lost executors cost one round.
+    The smallest neighbours get an exchange of their own before each join: Spark can then
+    broadcast them if they are few, or split the partition of a node with very many neighbours.
     """
-    edges = edges.where("node != other").select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct()
-    state = None
+    edges = edges.where("node != other").select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v"))
     while True:
-        both = edges.union(edges.select("v", "u")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+        least = edges.union(edges.select("v", "u")).groupBy("u").agg(F.min("v").alias("m"))
+        least = least.select(F.col("u").alias("v"), F.least("u", "m").alias("m")).repartition("v")
+        large = edges.join(least, "v").select("u", F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least).distinct()
-        edges = stored(small, "components")
-        new = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if new == state:
+        small = large.join(least.repartition("u"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = stored(small.union(least).distinct(), "components")
+        if _are_stars(edges):
             return edges.toDF("node", "root")
-        state = new
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int = NGRAM, recall: float = RECALL) -> DataFrame:
@@ -150,21 +159,21 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
     bands, rows = bands_and_rows(similarity, recall)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(_signatures(docs, n, bands, rows), "signatures")
-    nodes = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    nodes = signed.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("first_id"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     keys = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
     buckets = keys.groupBy("band", "key").agg(F.count("*").alias("members"), F.sum("size").alias("volume"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("which")).where("members > 1")
     buckets = buckets.groupBy("members", "which", "volume").agg(F.min(F.struct("band", "key")).alias("b")).select("b.band", "b.key", F.ceil(F.greatest(F.col("volume") / BLOCK_SHINGLES, F.col("members") / BLOCK_SETS)).cast("int").alias("parts"))
     members = stored(keys.select("node", "band", "key").join(buckets, ["band", "key"]).join(nodes, "node"), "buckets")
-    wanted = stored(members.select("first_id").distinct(), "wanted")
-    sets = _sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), n).dropDuplicates(["node"])
+    wanted = docs.join(members.select("first_id"), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("first_id"), "left_semi")
+    sets = _sets(wanted, n).dropDuplicates(["node"])
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     work = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    work = work.withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other")).drop("other", "parts", "first_id", "size")
-    found = work.join(sets, "node").groupBy("band", "key", "left", "right").applyInPandas(_verify(similarity), "node binary, other binary, links long")
+    work = work.withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other")).drop("other", "parts", "size")
+    found = work.join(sets, "node").groupBy("band", "key", "left", "right").applyInPandas(_verify(similarity), "id long, node binary, other_id long, other binary, links long")
     found = stored(found, "links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    near = nodes.select("node", "first_id", "n").join(links, "node", "left").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    near = stored(near, "nodes")
-    classes = near.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    near = near.join(classes, "root").select("node", "class_id", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return signed.select("doc_id", "node").join(near, "node").select("doc_id", "class_id", "n_links")
+    roots = components(found.select(F.struct("id", "node").alias("node"), F.struct(F.col("other_id").alias("id"), F.col("other").alias("node")).alias("other")))
+    near = nodes.join(links, "node", "left").join(roots.select("node.node", F.col("root.id").alias("root_id")), "node", "left")
+    near = near.select("node", F.coalesce("root_id", "first_id").alias("class_id"), (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    class_id = F.when(F.col("class_id") == NO_ID, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")
+    return signed.select("doc_id", "node").join(near.repartition("node"), "node").select("doc_id", class_id, "n_links")

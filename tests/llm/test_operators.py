@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from keelson.llm import huffman, jaccard
 from keelson.llm.decontaminate import ItemIndex, benchmark_matches
 from keelson.llm.exact_dedup import exact_duplicates
-from keelson.llm.jaccard import bands_and_rows, similar_documents
+from keelson.llm.jaccard import bands_and_rows, components, similar_documents
 from keelson.llm.language import learn_profiles, predict_language
 from keelson.llm.mixing import mix_sources
 from keelson.llm.pii import luhn, personal_data
@@ -92,6 +92,14 @@ def test_many_short_near_copies_are_compared_in_small_blocks(spark, monkeypatch)
     assert len(found) == 400 and {(r.class_id, r.n_links) for r in found} == {(0, 399)}
 
 
+def test_components_of_paths_hubs_and_loops(spark):
+    path = [(k, k + 1) for k in range(10, 30)]
+    edges = path + [(99, k) for k in range(40, 60)] + [(40, 200), (200, 201), (201, 40), (7, 7), (10, 11)]
+    found = {r.node: r.root for r in components(spark.createDataFrame(edges, "node long, other long")).collect()}
+    assert found == {k: 10 for k in range(11, 31)} | {k: 40 for k in [*range(41, 60), 99, 200, 201]}
+    assert components(spark.createDataFrame([], "node long, other long")).count() == 0
+
+
 def test_similar_documents_without_ids(spark):
     docs = spark.createDataFrame([(None, f"{_text(1)} a"), (None, f"{_text(1)} b"), (3, f"{_text(1)} c"), (4, _text(2))], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.class_id, r.n_links) for r in similar_documents(docs).collect())
