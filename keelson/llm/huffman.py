@@ -16,12 +16,13 @@ MOST_BITS = 16
 def code_lengths(counts: np.ndarray, most_bits: int = MOST_BITS) -> np.ndarray:
     """Optimal code length per symbol with no code over ``most_bits`` bits (package-merge).
 
-    Symbols with count 0 get length 0; a lone symbol gets length 1.
+    Symbols with count 0 get length 0; a lone symbol gets length 1. If there are too many symbols
+    for codes of ``most_bits`` bits, the limit is one bit more than codes of equal length take.
     """
     lengths = np.zeros(len(counts), np.uint8)
     used = np.flatnonzero(counts)
     if len(used) > 1 << most_bits:
-        raise ValueError(f"{len(used)} symbols need codes of more than {most_bits} bits")
+        most_bits = (len(used) - 1).bit_length() + 1
     if len(used) < 2:
         lengths[used] = 1
         return lengths
@@ -54,7 +55,11 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
 
 
 def decoding_table(lengths: np.ndarray, most_bits: int = MOST_BITS) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol and the code length for every possible value of the next ``most_bits`` bits."""
+    """The symbol and the code length for every possible value of the next bits.
+
+    These are ``most_bits`` bits, or as many as the longest code has.
+    """
+    most_bits = max(most_bits, int(lengths.max(initial=0)))
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     span = 1 << (most_bits - lengths[order].astype(np.int64))
@@ -91,9 +96,11 @@ def decode(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, table: tupl
     the ids of all blocks, one after the other.
     """
     symbols, sizes = table
-    shift = 24 - int(len(symbols)).bit_length() + 1
+    code_bits = len(symbols).bit_length() - 1
     data = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.int64)
-    window = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    window, shift = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:], 24 - code_bits
+    if shift < 7:  # a code that starts at a byte's last bit would not fit into three bytes
+        window, shift = (window[:-1] << 8) | data[3:], shift + 8
     order = np.argsort(-counts, kind="stable")
     place = (np.cumsum(counts) - counts)[order]
     at, left = starts[order].copy(), counts[order]

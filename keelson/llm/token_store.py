@@ -77,7 +77,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     codes = huffman.canonical_codes(lengths)
     shards = max(1, -(-int(counts.sum()) // tokens_per_shard))
     cuts = [k / shards for k in range(1, shards)] or [1.0]
-    bounds = np.array(tokens.select(F.percentile_approx("doc_id", cuts)).first()[0] or [0], np.int64)
+    accuracy = max(10_000, 10 * shards)  # to a tenth of a shard
+    bounds = np.array(tokens.select(F.percentile_approx("doc_id", cuts, accuracy)).first()[0] or [0], np.int64)
     coding = spark.sparkContext.broadcast((codes, lengths))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,6 +64,18 @@ def test_codes_stay_within_their_limit():
     assert lengths.max() <= 8 and sum(2.0 ** -lengths.astype(float)) == 1
 
 
+@pytest.mark.parametrize("symbols", [1, 2, 65_536, 65_537, 70_000, 300_000])
+def test_coded_ids_survive_for_vocabularies_of_any_size(symbols):
+    rng = np.random.default_rng(symbols)
+    ids = np.concatenate([rng.permutation(symbols), rng.zipf(1.3, 50_000) % symbols]).astype(np.int64)
+    lengths = huffman.code_lengths(np.bincount(ids, minlength=symbols))
+    data, blocks = huffman.encode(ids, huffman.canonical_codes(lengths), lengths)
+    bits = blocks.astype(np.int64)
+    counts = np.minimum(huffman.BLOCK, len(ids) - huffman.BLOCK * np.arange(len(bits)))
+    back = huffman.decode(np.frombuffer(data, np.uint8), np.cumsum(bits) - bits, counts, huffman.decoding_table(lengths))
+    assert np.array_equal(back, ids)
+
+
 def test_similar_documents_match_all_pairs(docs, texts):
     def ngrams(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
