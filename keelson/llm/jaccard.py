@@ -131,17 +131,16 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node connected with it, for edges ``node``-``other``.
 
     Alternates the two star steps, each linking a node's neighbours to the smallest of them,
-    until only stars are left. Each round's edges are stored, so lost executors cost one round.
-    The smallest neighbours get an exchange of their own before each join: Spark can then
-    broadcast them if they are few, or split the partition of a node with very many neighbours.
+    until only stars are left. Each step is stored, so lost executors cost one step, and Spark can
+    broadcast the smallest neighbours if they are few, or split a node with very many neighbours.
     """
     edges = edges.where("node != other").select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v"))
     while True:
         least = edges.union(edges.select("v", "u")).groupBy("u").agg(F.min("v").alias("m"))
-        least = least.select(F.col("u").alias("v"), F.least("u", "m").alias("m")).repartition("v")
-        large = edges.join(least, "v").select("u", F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least.repartition("u"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = stored(least.select(F.col("u").alias("v"), F.least("u", "m").alias("m")), "neighbours")
+        large = stored(edges.join(least, "v").select("u", F.col("m").alias("v")).distinct(), "neighbours")
+        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "neighbours")
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(small.union(least).distinct(), "components")
         if _are_stars(edges):
             return edges.toDF("node", "root")
@@ -175,5 +174,6 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
     roots = components(found.select(F.struct("id", "node").alias("node"), F.struct(F.col("other_id").alias("id"), F.col("other").alias("node")).alias("other")))
     near = nodes.join(links, "node", "left").join(roots.select("node.node", F.col("root.id").alias("root_id")), "node", "left")
     near = near.select("node", F.coalesce("root_id", "first_id").alias("class_id"), (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    near = stored(near, "nodes")
     class_id = F.when(F.col("class_id") == NO_ID, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")
-    return signed.select("doc_id", "node").join(near.repartition("node"), "node").select("doc_id", class_id, "n_links")
+    return signed.select("doc_id", "node").join(near, "node").select("doc_id", class_id, "n_links")
