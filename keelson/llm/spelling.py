@@ -5,6 +5,9 @@ number, so a word with one character skipped is a pair of integers: the node bef
 the node after it. Two words of equal length that share such a pair differ by one replaced
 character; a word whose halves meet in a pair is a skipped word with one character less. Equal
 pairs mean equal strings, so no candidate needs a second look.
+
+Sorted words take little room in files, by whose size Spark decides what to broadcast, but many
+times that in memory. All tables here grow with the vocabulary, so every join asks for a merge.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ def _trie_nodes(words: DataFrame, part: Column) -> DataFrame:
     """
     parts = words.select("id", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("k"), "word").select("id", "k", part.alias("part"))
     numbers = stored(parts.select("part").distinct().select("part", F.monotonically_increasing_id().alias("node")), "trie")
-    numbered = parts.join(numbers, "part").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("k", "node"))).alias("nodes"))
-    return numbered.select("id", F.concat(F.array(F.lit(-1).cast("long")), "nodes.node").alias("nodes"))
+    numbered = parts.join(numbers.hint("merge"), "part").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("k", "node"))).alias("nodes"))
+    return numbered.select("id", F.concat(F.array(F.lit(-1).cast("long")), "nodes.node").alias("nodes")).hint("merge")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """
     reached = forms.select("id", F.col("form").alias("root"))
     while True:
-        onward = reached.select(F.col("id").alias("root"), F.col("root").alias("further"))
+        onward = reached.select(F.col("id").alias("root"), F.col("root").alias("further")).hint("merge")
         moved = stored(reached.join(onward, "root", "left").select("id", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         reached = moved.select("id", "root")
         if moved.where("moved").isEmpty():
@@ -88,10 +91,10 @@ def spelling_variants(docs: DataFrame, least_chars: int = LEAST_CHARS, least_cou
     """
     counted = word_counts(docs, least_chars, least_count)
     words = stored(counted.repartitionByRange("word").sortWithinPartitions("word").withColumn("id", F.monotonically_increasing_id()), "words")
-    near = stored(near_words(words), "near-words")
+    near = stored(near_words(words), "near-words").hint("merge")
     linked = words.join(near, "id", "left").select("id", "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(-F.col("best.n") >= ratio * F.col("n"), F.col("best")).alias("best"))
     forms = linked.where("best IS NOT NULL").select("id", F.col("best.id").alias("form"))
-    names = words.select("id", "word")
-    out = linked.join(names.toDF("form_id", "form"), F.col("best.id") == F.col("form_id"), "left").join(_roots(forms).toDF("id", "root_id"), "id", "left")
+    names = words.select("id", "word").hint("merge")
+    out = linked.join(names.toDF("form_id", "form"), F.col("best.id") == F.col("form_id"), "left").join(_roots(forms).toDF("id", "root_id").hint("merge"), "id", "left")
     out = out.join(names.toDF("root_id", "root"), "root_id", "left")
     return out.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", (-F.col("best.n")).alias("form_n"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from keelson.llm import spelling
 from keelson.llm.spelling import spelling_variants
 
 
@@ -45,3 +46,18 @@ def test_forms_and_roots_match_a_plain_search(spark):
 
 def test_an_empty_table_has_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_no_join_broadcasts_the_vocabulary(spark, monkeypatch, capsys):
+    """Files of few bytes can hold millions of words, so not even small ones may be broadcast."""
+    store = spelling.stored
+
+    def explained(df, purpose):
+        df.explain()
+        return store(df, purpose)
+
+    monkeypatch.setattr(spelling, "stored", explained)
+    texts = [("letter letters lettre better",)] * 9 + [("lettter",)] * 3
+    spelling_variants(spark.createDataFrame(texts, "text string")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
