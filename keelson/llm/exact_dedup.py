@@ -20,10 +20,10 @@ def _cell(hash_col: str, which: int, bits: int) -> Column:
     return F.pmod(F.xxhash64(hash_col, F.lit(which)), F.lit(bits))
 
 
-def repeated_cells(hashes: DataFrame, hash_col: str, bits: int, probes: int = 2) -> DataFrame:
-    """The filter: bitmaps of the cells that several rows fall into, by ``bucket``."""
+def repeated_cells(hashes: DataFrame, hash_col: str, bits: int, probes: int = 2, least: int = 2) -> DataFrame:
+    """The filter: bitmaps of the cells that at least ``least`` rows fall into, by ``bucket``."""
     cells = hashes.select(F.explode(F.array(*(_cell(hash_col, k, bits) for k in range(probes)))).alias("cell"))
-    marked = cells.groupBy("cell").count().where("count > 1")
+    marked = cells.groupBy("cell").count().where(F.col("count") >= least)
     return marked.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap"))
 
 
@@ -46,6 +46,16 @@ def maybe_repeated(hashes: DataFrame, hash_col: str, cells: DataFrame, bits: int
     return out.select(*hashes.columns, repeated.alias("repeated"))
 
 
+def maybe_among(rows: DataFrame, key: Column, wanted: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """The ``rows`` whose ``key`` is in the only column of ``wanted``, and a few others.
+
+    No row is shuffled. With 16 bits a wanted key, up to ``most_bits``, about one other row in 70 passes.
+    """
+    bits = min(max(1 << (BITS_PER_TEXT * wanted.count()).bit_length(), LEAST_BITS), most_bits)
+    cells = repeated_cells(wanted.toDF("_key"), "_key", bits, least=1)
+    return maybe_repeated(rows.withColumn("_key", key), "_key", cells, bits).where("repeated").select(*rows.columns)
+
+
 def exact_duplicates(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Which documents are copies, white space aside, and which one of each group stays.
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.exact_dedup import maybe_among
 from keelson.llm.storage import stored
 from keelson.llm.words import distinct_in_rows, mix, shingle_hashes, slices, word_hashes
 
@@ -163,7 +164,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
     buckets = keys.groupBy("band", "key").agg(F.count("*").alias("members"), F.sum("size").alias("volume"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("which")).where("members > 1")
     buckets = buckets.groupBy("members", "which", "volume").agg(F.min(F.struct("band", "key")).alias("b")).select("b.band", "b.key", F.ceil(F.greatest(F.col("volume") / BLOCK_SHINGLES, F.col("members") / BLOCK_SETS)).cast("int").alias("parts"))
     members = stored(keys.select("node", "band", "key").join(buckets, ["band", "key"]).join(nodes, "node"), "buckets")
-    wanted = docs.join(members.select("first_id"), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("first_id"), "left_semi")
+    # Only texts with candidates are read into sets; the few others that pass fall out at the join by node.
+    wanted = maybe_among(docs, F.coalesce("doc_id", F.lit(NO_ID)), members.select("first_id"))
     sets = _sets(wanted, n).dropDuplicates(["node"])
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     work = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -104,6 +104,27 @@ def test_many_short_near_copies_are_compared_in_small_blocks(spark, monkeypatch)
     assert len(found) == 400 and {(r.class_id, r.n_links) for r in found} == {(0, 399)}
 
 
+def test_texts_without_candidates_are_not_shuffled(spark, monkeypatch, capsys):
+    """Also where Spark can't broadcast the ids of the texts to compare."""
+    read, passed = jaccard._sets, []
+
+    def noted(docs, n):
+        docs.explain()
+        passed.extend(r.doc_id for r in docs.collect())
+        return read(docs, n)
+
+    monkeypatch.setattr(jaccard, "_sets", noted)
+    docs = spark.createDataFrame([(k, _text(k if k > 1 else 0) + " end" * k) for k in range(300)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {r.doc_id: r.class_id for r in similar_documents(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {k: k if k != 1 else 0 for k in range(300)}
+    assert {0, 1} <= set(passed) and len(passed) < 30
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_components_of_paths_hubs_and_loops(spark):
     path = [(k, k + 1) for k in range(10, 30)]
     edges = path + [(99, k) for k in range(40, 60)] + [(40, 200), (200, 201), (201, 40), (7, 7), (10, 11)]
