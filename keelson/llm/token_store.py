@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +25,23 @@ from keelson.llm.words import slices
 from keelson.sources.storage import fresh_work_dir
 
 TOKENS_PER_SHARD = 1 << 26
+TEXT_BYTES = 1 << 23  # encoded at once; the more, the fewer words are looked up again
 KEYS = ("shard", "doc_id", "row", "n_tokens")
 KEYS_SCHEMA = "shard int, doc_id long, row long, n_tokens long"
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``least_bytes``, except for the last one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.nbytes for x in held) >= least_bytes:
+            whole, held = pa.concat_batches(held), []
+            yield whole
+    if held:
+        yield pa.concat_batches(held)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id``, ``row`` and the document's ids, as little-endian integers in ``ids``.
 
@@ -45,12 +59,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         words = word_tokenizer(tokenizer.value)
         end = np.array([end_id], words.dtype).tobytes()
         total = np.zeros(max(words.tokenizer.get_vocab_size(), end_id + 1), np.int64)
-        for batch in batches:
-            for first, texts in slices(batch["text"]):
-                ids = [x + end for x in words.encode([t or "" for t in texts.to_pylist()])]
-                total += np.bincount(np.frombuffer(b"".join(ids), words.dtype), minlength=len(total))
+        for batch in _gathered(batches, TEXT_BYTES):
+            for first, texts in slices(batch["text"], TEXT_BYTES):
+                ids = pc.binary_join_element_wise(words.encode(texts), end, b"")
+                total += np.bincount(np.frombuffer(b"".join(ids.to_pylist()), words.dtype), minlength=len(total))
                 part = batch.slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], pa.array(ids, pa.binary()), pa.nulls(len(ids), schema.field("counts").type)], schema=schema)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], ids, pa.nulls(len(ids), schema.field("counts").type)], schema=schema)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pylist([{"counts": list(zip(used.tolist(), total[used].tolist(), strict=True))}], schema)
 

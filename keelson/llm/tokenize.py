@@ -8,89 +8,78 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _SIGNS = string.punctuation.replace("'", "")  # an apostrophe belongs to the letters behind it
-_NOT_SPACE_FOR_ALL = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+_LETTERS = "".join(x for x in map(chr, range(256)) if x.isalpha())  # of Latin-1: their lower case never depends on what is beside them
 
 
-class _Remembered(dict):
-    """Ids by word; a word asked for the first time is looked up with ``find`` and kept."""
+class _Remembered:
+    """Ids of the words met before, kept in Arrow arrays, which take far less memory than a dictionary.
 
-    def __init__(self, find: Callable[[str], bytes]):
-        super().__init__()
-        self.find = find
+    Beyond ``most_bytes`` only the words of the last call are kept.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.find(word)
-        return found
+    def __init__(self, find: Callable[[str], bytes], most_bytes: int):
+        self.find, self.most_bytes = find, most_bytes
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; ``find`` is asked once for each word not known yet."""
+        asked = words.dictionary_encode()
+        different = asked.dictionary
+        place = pc.index_in(different, value_set=self.words)
+        new = different.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array([self.find(x) for x in new.to_pylist()], pa.binary())])
+        ids = self.ids.take(pa.array(place))
+        if self.words.nbytes + self.ids.nbytes > self.most_bytes:
+            self.words, self.ids = different, ids
+        return ids.take(asked.indices)
 
 
 class WordTokenizer:
     """Encodes texts word by word, for tokenizers that lower-case and take each run of letters by itself.
 
     The ids equal those of encoding the whole text, since such a tokenizer drops white space and
-    never looks past the end of a run. The ids of about ``3 * most_words`` words are remembered;
-    words not met for a while are forgotten first.
+    never looks past the end of a run. Each different word of a call is looked up once, so calls
+    with many texts are cheaper. Words of earlier calls are remembered, in about ``most_bytes``.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 250_000):
+    def __init__(self, tokenizer_json: str, most_bytes: int = 1 << 24):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.dtype = id_type(self.tokenizer.get_vocab_size())
-        self.most_words = most_words
-        self.words, self.older = _Remembered(self._ids), {}
-        self.signs, self.others = _Remembered(self._bytes), _Remembered(self._other_ids)
-        letters = "abcdefghijklmnopqrstuvwxyzªµºßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-        self.symbols = str.maketrans({x: self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters})
-
-    def _bytes(self, text: str) -> bytes:
+        vocabulary = self.tokenizer.get_vocab_size()
+        self.dtype = id_type(vocabulary)
+        self.id_bytes = [k.to_bytes(self.dtype.itemsize, "little") for k in range(vocabulary)]
+        self.letters, self.others = _Remembered(self._letter_ids, most_bytes), _Remembered(self._other_ids, most_bytes)
+        self.symbols = str.maketrans({x: self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in _LETTERS})
+
+    def _letter_ids(self, word: str) -> bytes:
+        """Ids of lower-case Latin-1 letters, which go to the model directly."""
+        return b"".join([self.id_bytes[x.id] for x in self.model.tokenize(word.translate(self.symbols))])
+
+    def _other_ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _ids(self, word: str) -> bytes:
-        """Ids of a lower-case Latin-1 word: letters go to the model directly, signs behind them are looked up apart."""
-        known = self.older.get(word)
-        if known is not None:
-            return known
-        letters = word.rstrip(_SIGNS)
-        if not letters.isalpha():
-            return self._bytes(word)
-        if len(letters) < len(word):
-            return self.words[letters] + self.signs[word[len(letters) :]]
-        found = self.model.tokenize(letters.translate(self.symbols))
-        return b"".join([x.id.to_bytes(self.dtype.itemsize, "little") for x in found])
-
-    def _other_ids(self, word: str) -> bytes:
-        return self.words[word.lower()] if _is_latin(word) else self._bytes(word)
-
-    def _forget(self) -> None:
-        if len(self.words) > self.most_words:
-            self.words, self.older = _Remembered(self._ids), self.words
-        if len(self.signs) + len(self.others) > self.most_words:
-            self.signs, self.others = _Remembered(self._bytes), _Remembered(self._other_ids)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned integers of type ``dtype``."""
-        out: list[bytes] = []
-        for text in texts:
-            self._forget()
-            if any(x in text for x in _NOT_SPACE_FOR_ALL):
-                out.append(self._bytes(text))
-            elif _is_latin(text):
-                out.append(b"".join(map(self.words.__getitem__, text.lower().split())))
-            else:
-                out.append(b"".join(map(self.others.__getitem__, text.split())))
-        return out
-
-
-def _is_latin(text: str) -> bool:
-    """Whether all characters are in Latin-1, where no letter's lower case depends on what is beside it."""
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian unsigned integers of type ``dtype``; a null text has none."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.string()))
+        offsets, words = words.offsets, words.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of each word: letters share theirs in any case, and signs behind them are looked up apart."""
+        behind = pc.utf8_ltrim(words, characters=_LETTERS)
+        plain = pc.equal(pc.utf8_rtrim(behind, characters=_SIGNS), "")
+        letters = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, characters=_SIGNS)), "")
+        return pc.binary_join_element_wise(self.letters.look_up(letters), self.others.look_up(pc.if_else(plain, behind, words)), b"")
 
 
 def id_type(vocabulary: int) -> np.dtype:

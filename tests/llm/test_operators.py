@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from keelson.llm.pii import luhn, personal_data
 from keelson.llm.preferences import format_preferences
 from keelson.llm.quality import features, quality_scores
 from keelson.llm.token_store import token_round_trip
+from keelson.llm.tokenize import WordTokenizer
 from keelson.llm.urls import judge_urls
 from keelson.llm.words import word_hashes
 
@@ -58,6 +60,29 @@ def test_token_store_gives_back_every_id(docs, texts):
         start += len(ids)
 
 
+def test_each_different_word_is_encoded_once():
+    tokenizer, asked = WordTokenizer(Path(TOKENIZER).read_text(encoding="utf-8")), []
+    find = tokenizer.letters.find
+    tokenizer.letters.find = lambda word: asked.append(word) or find(word)
+    for _ in range(2):
+        tokenizer.encode(pa.array(["Red, green red", "green (blue) RED. red!"] * 50))
+    assert sorted(filter(None, asked)) == ["green", "red"]
+
+
+@pytest.mark.parametrize("most_bytes", [0, 1 << 24])
+def test_words_are_encoded_as_in_their_text(most_bytes):
+    latin = "".join(map(chr, range(0xA0, 0x100)))
+    odd = [
+        " ".join(latin), latin, "J\u030c j\u030c E\u0301", "ΟΔΟΣ Σ İI Ÿ Μ µ", "a\x1cb\x85c\xa0d\u3000e", "it's IT'S, 'll we'll' x''", "a1b2, 3.14!?",
+        "up<|endoftext|>down <|ENDOFTEXT|> <| |>", "漢字 かな 漢字。", "word " * 3 + "x" * 500, "...", "", None,
+    ]
+    whole = Tokenizer.from_file(TOKENIZER)
+    expected = [np.array(whole.encode(t or "", add_special_tokens=False).ids, "<u2").tobytes() for t in odd]
+    tokenizer = WordTokenizer(Path(TOKENIZER).read_text(encoding="utf-8"), most_bytes=most_bytes)
+    for first in (0, 5, 0):
+        assert tokenizer.encode(pa.array(odd)[first:]).to_pylist() == expected[first:]
+
+
 def test_codes_stay_within_their_limit():
     counts = np.array([1 << min(k, 50) for k in range(60)])
     lengths = huffman.code_lengths(counts, 8)
