Curated passengers: versions are compared by a hash

Symptom: companion_features shuffled 266 MB over 0.05 GB of input, mostly to find passengers whose rows agree.
Evidence: 189 of the 266 MB carried the smallest and the largest complete row of each passenger, with names, fares and cabins that the features don't use.
Fix: agreement() compares rows by a 128-bit hash taken before the shuffle, which then carries only the columns that the caller selects.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 561 -> 476 s, shuffle 2.69 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 369 -> 277 MB; at 6 GB of input CPU 2049 -> 1761 s, shuffle 15.37 -> 8.90 GB, spill 0.12 -> 0.12 GB, read 4.45 -> 4.40 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 538 -> 486 s, shuffle 2.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.71 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 277 MB.

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -55,14 +57,32 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     return per_key.where(F.col("n_rows") >= 2)
 
 
+def row_hashes(df: DataFrame) -> dict[str, Column]:
+    """Two independent 64-bit hashes of the complete row; two nulls are equal, and so are NaNs and both zeros.
+
+    ``xxhash64`` skips nulls, so each value comes with a flag that tells (null, 1) from (1, null). Arrays and
+    structs, which can hold nulls inside, are hashed as JSON.
+    """
+    parts = []
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        nested = isinstance(field.dataType, (T.ArrayType, T.StructType))
+        parts += [F.to_json(F.struct(value)) if nested else value, value.isNull()]
+    return {"_hash_a": F.xxhash64(*parts), "_hash_b": F.xxhash64(F.lit(1), *parts)}
+
+
 def agreement(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows on which all rows of a key agree, one for each such key, and the keys of the others.
 
-    Complete rows are compared; two nulls are equal. Each task reduces a key to its smallest and its
-    largest row before the shuffle, so a key that holds most rows costs no more than any other. Rows
-    with a null key are in neither result.
+    Complete rows are compared, by a hash of 128 bits; two nulls are equal. Each task reduces a key to one row
+    before the shuffle, so a key that holds most rows costs no more than any other. Columns that the
+    caller doesn't select stay out of the shuffle. Rows with a null key are in neither result.
     """
-    row = F.struct(*(F.col(f"`{c}`") for c in df.columns))
-    ends = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_most"))
-    same = F.col("_least").eqNullSafe(F.col("_most"))
-    return ends.where(same).select("_least.*"), ends.where(~same).select(key)
+    hashes = row_hashes(df)
+    keys = df.where(F.col(key).isNotNull()).withColumns(hashes).groupBy(key).agg(
+        *(F.any_value(F.col(f"`{c}`")).alias(c) for c in df.columns if c != key),
+        *(F.min(h).alias(f"{h}_least") for h in hashes),
+        *(F.max(h).alias(f"{h}_most") for h in hashes),
+    )
+    same = reduce(and_, (F.col(f"{h}_least") == F.col(f"{h}_most") for h in hashes))
+    return keys.where(same).select(*(F.col(f"`{c}`") for c in df.columns)), keys.where(~same).select(key)

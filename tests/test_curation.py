@@ -53,6 +53,32 @@ def test_agreement_treats_nulls_as_equal(spark):
     assert CONTRADICTION != NO_KEY
 
 
+def test_agreement_compares_every_value_of_odd_rows(spark):
+    versions = {
+        1: [(None, 5, 0.0, ["a", None]), (5, None, 0.0, ["a", None])],
+        2: [(1, 1, 0.0, [None, "a"]), (1, 1, 0.0, ["a", None])],
+        3: [(1, 1, 0.0, []), (1, 1, 0.0, None)],
+        4: [(1, 1, 0.0, None), (1, 1, -0.0, None)],
+        5: [(None, None, float("nan"), [None]), (None, None, float("nan"), [None])],
+        6: [(None, None, None, None)] * 3,
+        7: [(1, 1, None, None), (1, 1, float("nan"), None)],
+    }
+    rows = spark.createDataFrame([(k, *v) for k, both in versions.items() for v in both], "k long, a int, b int, c double, d array<string>")
+    agreed, disputed = agreement(rows, "k")
+    assert sorted(r.k for r in agreed.collect()) == [4, 5, 6] and sorted(r.k for r in disputed.collect()) == [1, 2, 3, 7]
+    assert agreed.schema == rows.schema
+    assert [x.isEmpty() for x in agreement(rows.where("false"), "k")] == [True, True]
+
+
+def test_agreement_groups_only_the_selected_columns(spark):
+    rows = spark.createDataFrame([(1, "a", "text"), (1, "a", "other")], "k long, v string, unused string")
+    agreed, disputed = agreement(rows, "k")
+    for found in (agreed.select("k", "v"), disputed):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "unused" not in next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert agreed.isEmpty() and disputed.count() == 1
+
+
 def _party(spark, survived: dict[int, int | None]):
     rows = [(k, "GROUP" if k < 40 else None if k == 40 else "PAIR", survived.get(k, k % 2)) for k in range(43)]
     return {r.PassengerId: tuple(r)[1:] for r in with_companions(spark.createDataFrame(rows, "PassengerId long, Ticket string, Survived int")).collect()}
