Curated passengers: no flag is shuffled beside each value

Symptom: evaluation_by_segment shuffled 224 MB over 0.08 GB of input, most of it to find the passengers whose rows agree; the comparison by hash left 100 MB.
Evidence: the aggregation of the passengers still wrote 65 of the 100 MB, with a flag beside each value, which any_value needs and min doesn't.
Fix: agreement() takes the least value of each column, which is the value itself where all rows agree.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 399 -> 304 s, shuffle 2.24 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1171 -> 955 s, shuffle 13.48 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.43 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 322 -> 316 s, shuffle 2.20 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -80,7 +80,7 @@ def agreement(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """
     hashes = row_hashes(df)
     keys = df.where(F.col(key).isNotNull()).withColumns(hashes).groupBy(key).agg(
-        *(F.any_value(F.col(f"`{c}`")).alias(c) for c in df.columns if c != key),
+        *(F.min(F.col(f"`{c}`")).alias(c) for c in df.columns if c != key),  # where rows agree, their value
         *(F.min(h).alias(f"{h}_least") for h in hashes),
         *(F.max(h).alias(f"{h}_most") for h in hashes),
     )

@@ -79,6 +79,12 @@ def test_agreement_groups_only_the_selected_columns(spark):
     assert agreed.isEmpty() and disputed.count() == 1
 
 
+def test_agreement_shuffles_no_flags_beside_the_values(spark):
+    agreed, _ = agreement(spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k long, v string"), "k")
+    assert "valueSet" not in agreed._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in agreed.collect()} == {(1, "a"), (2, None)}
+
+
 def _party(spark, survived: dict[int, int | None]):
     rows = [(k, "GROUP" if k < 40 else None if k == 40 else "PAIR", survived.get(k, k % 2)) for k in range(43)]
     return {r.PassengerId: tuple(r)[1:] for r in with_companions(spark.createDataFrame(rows, "PassengerId long, Ticket string, Survived int")).collect()}
