Curation: the quarantine is written in one pass over the deliveries

Symptom: merge_csv_deliveries read 14.3 million rows to merge 0.8 million lines into 2.0 million.
Evidence: curation read the delivered passengers four times, twice of them for the quarantine: once for rows without a key and once for contradictory versions. Beyond 100,000 contradictory passengers it also looked for them twice.
Fix: one join marks both kinds of rows in a single pass, and the contradictory keys are found once and kept in a file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1147 -> 1128 s, shuffle 5.89 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.27 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 5690 -> 4864 s, shuffle 55.29 -> 27.03 GB, spill 0.00 -> 0.00 GB, read 25.37 -> 19.80 GB, longest task 37 -> 44 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1385 -> 999 s, shuffle 8.99 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.17 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -58,9 +58,9 @@ def write_curated(manifest: DataFrame, table_path: str, quarantine_path: str, mo
     """
     agreed, disputed = agreement(standardized(manifest.select(*PASSENGER_COLUMNS)), "PassengerId")
     agreed.write.mode(mode).parquet(table_path)
-    keyless = manifest.where("PassengerId IS NULL").withColumn("reason", F.lit(NO_KEY))
-    versions = manifest.join(bounded_broadcast(disputed), "PassengerId", "left_semi").withColumn("reason", F.lit(CONTRADICTION))
-    keyless.unionByName(versions).write.mode(mode).parquet(quarantine_path)
+    marked = manifest.join(bounded_broadcast(stored(disputed.toDF("_disputed"), "disputed")), F.col("PassengerId") == F.col("_disputed"), "left")
+    reason = F.when(F.col("PassengerId").isNull(), NO_KEY).when(F.col("_disputed").isNotNull(), CONTRADICTION)
+    marked.withColumn("reason", reason).drop("_disputed").where("reason IS NOT NULL").write.mode(mode).parquet(quarantine_path)
 
 
 def curate_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from keelson.operators.split import with_hash_side
 from keelson.plans.presets import SPLIT_SEED, TRAIN_FRACTION
 from keelson.plans.scoring_log import evaluation_by_model
 from keelson.plans.tables import read_table
-from keelson.schema import PASSENGER_COLUMNS
+from keelson.schema import PASSENGER_COLUMNS, PASSENGER_SCHEMA
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -40,6 +40,24 @@ def test_each_passenger_is_either_curated_or_quarantined_as_delivered(curated):
     assert quarantine.where((F.col("reason") == NO_KEY) != F.col("PassengerId").isNull()).isEmpty()
 
 
+def test_quarantine_takes_one_more_pass_over_the_deliveries(spark, scratch):
+    deliveries = [(None, 1), (None, 1), (1, 1), (1, 1), (2, 0), (2, None), (2, 0), (3, None)]
+    passes = spark.sparkContext.accumulator(0)
+
+    def delivered(row):
+        passes.add(1)
+        return (row[0], row[1], *[None] * (len(PASSENGER_COLUMNS) - 2))
+
+    manifest = spark.createDataFrame(spark.sparkContext.parallelize(deliveries, 2).map(delivered), PASSENGER_SCHEMA)
+    write_curated(manifest, f"{scratch}/table", f"{scratch}/quarantine")
+    assert passes.value == 3 * len(deliveries)  # the table, the contradictory keys and the quarantine
+    assert {tuple(r)[:2] for r in spark.read.parquet(f"{scratch}/table").collect()} == {(1, 1), (3, None)}
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantine.columns == [*PASSENGER_COLUMNS, "reason"]
+    found = sorted(((r.PassengerId, r.Survived, r.reason) for r in quarantine.collect()), key=str)
+    assert found == [(2, 0, CONTRADICTION), (2, 0, CONTRADICTION), (2, None, CONTRADICTION), (None, 1, NO_KEY), (None, 1, NO_KEY)]
+
+
 def test_spellings_and_sentinels(spark):
     rows = [(1, " Female", -1, float("nan"), "s."), (2, "M", 0, 0.0, " C "), (3, "woman", None, None, "S.."), (4, "f ", 30, 1.5, "q")]
     found = standardized(spark.createDataFrame(rows, "PassengerId long, Sex string, Age int, Fare double, Embarked string")).orderBy("PassengerId")
